@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 BRACKET_LIMIT = 200_000
 ACCURACY = 10_000
+# Up to this many non-null values per column, Spark's exact ``percentile``
+# (one buffer of distinct values per column) is cheaper than bracketing.
+DIRECT_LIMIT = 1_000_000
 
 
 class _Target:
@@ -82,6 +85,12 @@ def exact_quantiles(df: DataFrame, specs: Sequence[tuple[str, float]]) -> dict[t
                 ranks.add(min(int(math.floor(pos)) + 1, n - 1))
         targets[c] = _Target(c, n, sorted(ranks))
 
+    if targets and max(t.n for t in targets.values()) <= DIRECT_LIMIT:
+        qs = sorted({(c, q) for c, q in specs if c in targets})
+        row = base.agg(*[F.percentile(F.col(c), F.lit(q)).alias(f"q{i}") for i, (c, q) in enumerate(qs)]).first()
+        direct = {cq: (None if row[f"q{i}"] is None else float(row[f"q{i}"])) for i, cq in enumerate(qs)}
+        return {(c, q): direct.get((c, q)) for c, q in specs}
+
     values: dict[str, dict[int, float]] = {}
     open_targets = [t for t in targets.values() if t.inside > BRACKET_LIMIT]
     ready = [t for t in targets.values() if t.inside <= BRACKET_LIMIT]

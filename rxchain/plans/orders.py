@@ -18,6 +18,7 @@ from rxchain.functions import keyed_uniform, row_key, seasonality_factor
 from rxchain.operators import features as feat
 from rxchain.operators.joins import JOINED_ORDER_COLUMNS, join_shipments
 from rxchain.operators.quantiles import exact_quantiles
+from rxchain.operators.split import split_by_quota
 from rxchain.operators.validation import (
     ORDER_COLUMNS,
     current_orders,
@@ -553,11 +554,8 @@ def stratified_split(df: DataFrame, label: str = "anomaly_flag_gen", test_size:
 
     Within a class the test rows are the ones with the smallest keyed draws
     u('split', key), ties broken by the key text, so the split does not depend
-    on partitioning. Each class's cut point is found from a bracket around its
-    expected quantile, so no class is ever ranked as a whole in one task.
+    on partitioning.
     """
-    from rxchain.operators.split import split_by_quota
-
     return split_by_quota(df, label, test_size, seed, key or KEY, bracket_limit)
 
 
