@@ -1,8 +1,8 @@
 """Header CSV export that reads back to the same rows.
 
-Spark's CSV reader turns empty unquoted fields into null, so text columns
-are written with empty strings quoted and read back with an explicit schema;
-an empty code string comes back as '' rather than null.
+Spark's CSV reader turns a field equal to the null marker into null, so nulls
+are written as ``\\N`` and empty strings as a quoted ``""``; read back with the
+explicit schema, an empty code string comes back as '' rather than null.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_MARK = "\\N"
+
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with a header CSV folder (UTF-8, empty strings quoted)."""
@@ -18,7 +20,7 @@ def export_csv(df: DataFrame, path: str) -> str:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .csv(path)
     )
     return path
@@ -30,7 +32,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("emptyValue", "")
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .csv(path)
     )
