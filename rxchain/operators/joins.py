@@ -37,11 +37,11 @@ def join_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
     An order with two shipments gives two rows; one with none keeps a row
     with null shipment columns; shipments of unknown orders drop out.
-    Repeated shipment rows are removed after the join, on (order_id,
-    shipment_id): the join output is already hash-partitioned by order_id,
-    so that de-duplication adds no shuffle of its own.
+    Shipments are hash-partitioned by order_id once; their exact repeats are
+    removed inside that partitioning (a repeated shipment_id repeats the whole
+    row, so it cannot span partitions) and the join reuses it.
     """
-    ships = shipments.select("order_id", *SHIPMENT_COLUMNS)
-    joined = orders.join(ships, "order_id", "left").dropDuplicates(["order_id", "shipment_id"])
+    ships = shipments.select("order_id", *SHIPMENT_COLUMNS).repartition("order_id").distinct()
+    joined = orders.join(ships, "order_id", "left")
     order_cols = [c for c in orders.columns if c != "order_id"]
     return joined.select("order_id", "shipment_id", *order_cols, *[c for c in SHIPMENT_COLUMNS if c != "shipment_id"])

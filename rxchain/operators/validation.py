@@ -7,7 +7,7 @@ same ``order_id``; ``current_orders`` reduces it to one version per order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxchain.functions import iso_date, join_codes
@@ -44,17 +44,16 @@ def latest_version(df: DataFrame, key: str, version_col: str, columns: list[str]
     """One row per non-null ``key``: the greatest ``version_col``, then the
     greatest row with its other columns compared in order, nulls lowest.
 
-    A hash aggregate of ``max(struct(...))`` rather than a window: exact
-    repeats collapse in the map-side partial aggregate, and a key's versions
-    never need to be sorted as a group.
+    A ``row_number`` over the key: one shuffle on the key and a sort inside
+    each partition. Keys are order or shipment ids, so no key is hot.
     """
     others = [c for c in columns if c not in (key, version_col)]
-    packed = F.struct(*[F.col(c) for c in [version_col, *others]]).alias("_v")
+    order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]]
+    w = Window.partitionBy(key).orderBy(*order)
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(packed).alias("_v"))
-        .select(key, *[F.col(f"_v.{c}").alias(c) for c in others], F.col(f"_v.{version_col}").alias(version_col))
+        .withColumn("_latest", F.row_number().over(w))
+        .where(F.col("_latest") == 1)
         .select(*columns)
     )
 
