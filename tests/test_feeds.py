@@ -44,3 +44,22 @@ def test_csv_export_reads_back_the_same_rows(spark, tmp_path):
     back = read_csv_export(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.where(F.col("codes") == "").count() == 1
+
+
+def test_read_datasets_names_files_by_stem(spark, tmp_path):
+    from rxchain.sources.datasets import read_datasets
+
+    (tmp_path / "narrow.csv").write_text("a,b,label\n1,2,0\n3,4,1\n")
+    (tmp_path / "wide.csv").write_text("a,b,c,label\n1,2,3,1\n")
+    rows = read_datasets(spark, str(tmp_path)).collect()
+    widths = {r["dataset"]: len(r["features"]) for r in rows}
+    assert widths == {"narrow": 2, "wide": 3}
+    assert sorted(r["label"] for r in rows) == [0, 1, 1]
+
+
+def test_matrix_to_table_by_alias(spark):
+    from rxchain.sources.datasets import matrix_to_table
+
+    df = spark.createDataFrame([([1.0, 2.0], 0), ([3.0, 4.0], 1)], "X array<double>, y int")
+    out = sorted(tuple(r) for r in matrix_to_table(df).collect())
+    assert out == [(1.0, 2.0, 0.0), (3.0, 4.0, 1.0)]
