@@ -105,7 +105,7 @@ RESOLVE_CONTAMINATION_SQL = LABELLED_WITH + (
 )
 
 # ---------------------------------------------------------------------------
-# Metrics of a stand-in score (the first feature) against the label
+# Metrics with the first feature used as the score, against the label
 
 
 def _first_feature_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -143,3 +143,13 @@ def test_approx_neighbours_find_most_true_neighbours(cloud):
     truth = {(i, int(j)) for i in range(len(x)) for j in order[i]}
     found = {(r["row_id"], r["neighbor_id"]) for r in got}
     assert len(found & truth) / len(truth) > 0.6
+
+
+def test_isolation_forest_scores_datasets_of_different_widths(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "narrow", [float(v) for v in rng.normal(size=3)]) for i in range(60)]
+    rows += [(100 + i, "wide", [float(v) for v in rng.normal(size=7)]) for i in range(60)]
+    df = spark.createDataFrame(rows, "row_id long, dataset string, x array<double>").coalesce(1)
+    forest = fit_isolation_forest(df, "x", "row_id", ["dataset"], n_trees=20, max_samples=32)
+    scored = forest.transform(df).collect()
+    assert len(scored) == 120 and all(r["anomaly_score"] is not None for r in scored)
