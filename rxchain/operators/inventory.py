@@ -25,8 +25,9 @@ def inventory_rollforward(movements: DataFrame, opening: DataFrame) -> DataFrame
     Repeated movement rows count once; a null arrivals or daily_sales counts
     as 0; a pair without an opening row opens at 0.
     """
-    moves = movements.select("date", *PAIR, "arrivals", "daily_sales").distinct()
-    opens = opening.select(*PAIR, "opening_units").dropDuplicates(PAIR)
+    # One shuffle by pair: repeats are removed inside it and the windows reuse it.
+    moves = movements.select("date", *PAIR, "arrivals", "daily_sales").repartition(*PAIR).distinct()
+    opens = opening.select(*PAIR, "opening_units").repartition(*PAIR).dropDuplicates(PAIR)
     rows = moves.join(opens, PAIR, "left").withColumn(
         "_open", F.coalesce(F.col("opening_units"), F.lit(0)).cast("long")
     )
