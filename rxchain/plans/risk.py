@@ -582,3 +582,40 @@ def export_dashboard_csv(spark: SparkSession, base_dir: str, out_dir: str | None
 
 EXPORT_DASHBOARD_CSV_SQL = RANKED_WITH + "SELECT supplier_id, risk_score, risk_rank FROM ranked"
 
+
+
+# ---------------------------------------------------------------------------
+# Trends
+
+
+def supplier_lead_time_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier and order month: joined orders, mean and sample deviation of lead time, late and backorder rates.
+
+    Shows a disruption building up and recovering rather than only its
+    average. The late rate is among delivered orders (an order still in
+    transit is neither late nor on time yet). One hash aggregate with partial
+    aggregation; months with no delivered order have null lead-time figures.
+    """
+    rows = fulfilment_features(joined_orders(spark, base_dir))
+    lt = F.datediff(F.col("delivery_date"), F.col("ship_date")).cast("double")
+    return (
+        rows.where(F.col("supplier_id").isNotNull())
+        .groupBy("supplier_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_orders"),
+            F.avg(lt).alias("mean_lead_time"),
+            F.stddev_samp(lt).alias("std_lead_time"),
+            F.avg((F.col("delivery_date") > F.col("requested_delivery_date")).cast("double")).alias("late_rate"),
+            F.avg(F.col("backorder_flag").cast("double")).alias("backorder_rate"),
+        )
+    )
+
+
+SUPPLIER_LEAD_TIME_TREND_SQL = JOINED_WITH + """
+SELECT supplier_id, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS n_orders,
+  avg(date_diff('day', ship_date, delivery_date)::DOUBLE) AS mean_lead_time,
+  stddev_samp(date_diff('day', ship_date, delivery_date)::DOUBLE) AS std_lead_time,
+  avg(CASE WHEN delivery_date > requested_delivery_date THEN 1.0 WHEN delivery_date IS NULL THEN NULL ELSE 0.0 END)
+    AS late_rate,
+  avg(CASE WHEN delivered_qty < order_qty THEN 1.0 ELSE 0.0 END) AS backorder_rate
+FROM joined WHERE supplier_id IS NOT NULL GROUP BY supplier_id, date_trunc('month', date)"""

@@ -55,6 +55,7 @@ CASES = [
     (rk.flag_metrics_table, rk.FLAG_METRICS_SQL),
     (rk.threshold_scores_table, rk.THRESHOLD_SCORES_SQL),
     (rk.export_dashboard_csv, rk.EXPORT_DASHBOARD_CSV_SQL),
+    (rk.supplier_lead_time_trend, rk.SUPPLIER_LEAD_TIME_TREND_SQL),
     (det.normalize_labels, det.NORMALIZE_LABELS_SQL),
     (det.dataset_profile, det.DATASET_PROFILE_SQL),
     (det.convert_detector_datasets, det.CONVERT_DETECTOR_DATASETS_SQL),
