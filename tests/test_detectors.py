@@ -153,3 +153,17 @@ def test_isolation_forest_scores_datasets_of_different_widths(spark):
     forest = fit_isolation_forest(df, "x", "row_id", ["dataset"], n_trees=20, max_samples=32)
     scored = forest.transform(df).collect()
     assert len(scored) == 120 and all(r["anomaly_score"] is not None for r in scored)
+
+
+def test_approx_neighbours_work_for_narrower_datasets(spark):
+    rng = np.random.default_rng(4)
+    narrow = rng.normal(size=(80, 2))
+    wide = rng.normal(size=(80, 6))
+    rows = [(i, "narrow", [float(v) for v in r]) for i, r in enumerate(narrow)]
+    rows += [(100 + i, "wide", [float(v) for v in r]) for i, r in enumerate(wide)]
+    df = spark.createDataFrame(rows, "row_id long, dataset string, x array<double>")
+    got = approx_knn_join(df, 4, projections=6, width=12).where("dataset = 'narrow'").collect()
+    _, order = _brute_knn(narrow, 4)
+    truth = {(i, int(j)) for i in range(80) for j in order[i]}
+    found = {(r["row_id"], r["neighbor_id"]) for r in got}
+    assert len(found & truth) / len(truth) > 0.6
