@@ -63,3 +63,19 @@ def test_matrix_to_table_by_alias(spark):
     df = spark.createDataFrame([([1.0, 2.0], 0), ([3.0, 4.0], 1)], "X array<double>, y int")
     out = sorted(tuple(r) for r in matrix_to_table(df).collect())
     assert out == [(1.0, 2.0, 0.0), (3.0, 4.0, 1.0)]
+
+
+def test_replace_rewrites_only_touched_buckets(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from rxchain.sources.feeds import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, lambda d: d, "k", buckets=8)
+    table.commit(spark.createDataFrame([(f"k{i}", i) for i in range(40)], schema), "all")
+    keys = spark.createDataFrame([("k3",), ("k7",)], "k string")
+    table.replace(keys, spark.createDataFrame([("k3", 300)], schema), ["k"], "fix")
+    rows = dict((r["k"], r["v"]) for r in table.current().collect())
+    assert rows["k3"] == 300 and "k7" not in rows and rows["k5"] == 5 and len(rows) == 39
+    last = table._commits()[-1]
+    assert last["batch_id"] == "fix" and 1 <= len(last["buckets"]) <= 2
