@@ -517,9 +517,12 @@ def thin_labels(labelled: DataFrame, target: float = 0.01, seed: int = 42,
         return labelled
     p = target / (rate + 1e-9)
     u = keyed_uniform(seed, "thin", row_key("order_id", "shipment_id"))
-    drop = (F.col(label) == F.lit(1)) & (u >= F.lit(p))
-    return labelled.withColumn(label, F.when(drop, F.lit(0)).otherwise(F.col(label))).withColumn(
-        kind, F.when(drop, F.lit("")).otherwise(F.col(kind))
+    # Decide once per row, before either column changes.
+    marked = labelled.withColumn("_drop", (F.col(label) == F.lit(1)) & (u >= F.lit(p)))
+    return (
+        marked.withColumn(label, F.when(F.col("_drop"), F.lit(0)).otherwise(F.col(label)))
+        .withColumn(kind, F.when(F.col("_drop"), F.lit("")).otherwise(F.col(kind)))
+        .drop("_drop")
     )
 
 

@@ -167,3 +167,12 @@ def test_approx_neighbours_work_for_narrower_datasets(spark):
     truth = {(i, int(j)) for i in range(80) for j in order[i]}
     found = {(r["row_id"], r["neighbor_id"]) for r in got}
     assert len(found & truth) / len(truth) > 0.6
+
+
+def test_forest_beats_chance_on_every_sample_dataset(spark, small_dir):
+    from rxchain.plans import detectors as det
+
+    scores = det.isolation_forest_scores(spark, small_dir).withColumnRenamed("anomaly_score", "score")
+    joined = scores.join(det.normalize_labels(spark, small_dir), ["row_id", "dataset"])
+    aucs = {r["dataset"]: r["roc_auc"] for r in M.roc_auc(joined).collect()}
+    assert aucs and all(a > 0.7 for a in aucs.values()), aucs

@@ -221,3 +221,25 @@ def test_inventory_example(spark):
 
 def test_feed_schemas_cover_join_inputs():
     assert "delivery_date" in ORDER_SHIPMENTS.fieldNames()
+
+
+def test_thinning_keeps_about_the_target_share(spark, small_dir):
+    import math
+
+    from rxchain.plans import orders as od
+
+    df = od._label_input(spark, small_dir).persist()
+    labelled = od.label_anomalies(df, *od.label_thresholds(df)).persist()
+    positives = labelled.agg(F.sum("weak_label")).first()[0]
+    rate = positives / labelled.count()
+    thinned = od.thin_labels(labelled)
+    kept = thinned.agg(F.sum("weak_label")).first()[0]
+    if rate <= 0.01:
+        assert kept == positives
+        return
+    p = 0.01 / (rate + 1e-9)
+    band = 4 * math.sqrt(positives * p * (1 - p))
+    assert positives * p - band <= kept <= positives * p + band
+    assert thinned.count() == labelled.count()
+    cleared = thinned.where("weak_label = 0 AND weak_type <> ''").count()
+    assert cleared == 0
