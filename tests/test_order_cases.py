@@ -243,3 +243,38 @@ def test_thinning_keeps_about_the_target_share(spark, small_dir):
     assert thinned.count() == labelled.count()
     cleared = thinned.where("weak_label = 0 AND weak_type <> ''").count()
     assert cleared == 0
+
+
+def test_split_has_exact_counts_and_repeats(spark, small_dir):
+    import math
+
+    from rxchain.operators.split import class_quotas
+    from rxchain.plans import orders as od
+
+    first = {(r["order_id"], r["shipment_id"]): r["split"] for r in od.stratified_split_table(spark, small_dir).collect()}
+    second = {(r["order_id"], r["shipment_id"]): r["split"] for r in od.stratified_split_table(spark, small_dir).collect()}
+    assert first == second
+    rows = od.stratified_split_table(spark, small_dir).groupBy("anomaly_flag_gen", "split").count().collect()
+    per_class = {}
+    for r in rows:
+        per_class.setdefault(r["anomaly_flag_gen"], {})[r["split"]] = r["count"]
+    totals = {c: sum(v.values()) for c, v in per_class.items()}
+    n = sum(totals.values())
+    assert sum(v.get("test", 0) for v in per_class.values()) == math.ceil(0.3 * n)
+    assert {c: v.get("test", 0) for c, v in per_class.items()} == class_quotas(totals, 0.3)
+
+
+def test_approximate_thresholds_fall_in_the_rank_band(spark, small_dir):
+    from oracle import duckdb_frame
+
+    from rxchain.plans import orders as od
+
+    got = {r["column_name"]: r for r in od.approx_label_thresholds(spark, small_dir).collect()}
+    values = duckdb_frame(small_dir, od.BASE_WITH + "SELECT order_qty::DOUBLE AS order_qty, lead_time::DOUBLE AS lead_time FROM base")
+    for col in ("order_qty", "lead_time"):
+        col_values = sorted(v for v in values[col].dropna())
+        m = len(col_values)
+        assert got[col]["m"] == m
+        value = got[col]["value"]
+        ranks = [i + 1 for i, v in enumerate(col_values) if v == value]
+        assert ranks and min(abs(r - 0.995 * m) for r in ranks) <= 0.001 * m + 1
