@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rxchain.operators import inventory as I
 from rxchain.sources.tables import read_table
@@ -45,3 +46,27 @@ SELECT pharmacy_id, product_id, count(*)::BIGINT AS days,
   sum((ending_inventory = 0)::INTEGER)::DOUBLE / count(*)::DOUBLE AS stockout_rate,
   sum(greatest(0, coalesce(daily_sales, 0) - starting_inventory - coalesce(arrivals, 0)))::BIGINT AS lost_units
 FROM rolled GROUP BY pharmacy_id, product_id"""
+
+
+def stockout_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost demand per pharmacy and product valued at the catalogue list price, ranked by cost.
+
+    The catalogue is a small fixed table, so it is broadcast to the summary.
+    """
+    catalog = read_table(spark, base_dir, "product_catalog").select("product_id", "list_price")
+    summary = I.stockout_summary(rolled_stock(spark, base_dir))
+    costed = summary.join(F.broadcast(catalog), "product_id", "left").withColumn(
+        "lost_value", F.col("lost_units").cast("double") * F.col("list_price"))
+    w = Window.orderBy(F.col("lost_value").desc_nulls_last(), "pharmacy_id", "product_id")
+    return costed.select("pharmacy_id", "product_id", "lost_units", "list_price", "lost_value",
+                         F.row_number().over(w).cast("long").alias("cost_rank"))
+
+
+STOCKOUT_COST_SQL = "WITH " + ROLLED_CTE + """,
+lost AS (SELECT pharmacy_id, product_id,
+    sum(greatest(0, coalesce(daily_sales, 0) - starting_inventory - coalesce(arrivals, 0)))::BIGINT AS lost_units
+  FROM rolled GROUP BY pharmacy_id, product_id),
+costed AS (SELECT l.*, c.list_price, l.lost_units::DOUBLE * c.list_price AS lost_value
+  FROM lost l LEFT JOIN product_catalog c USING (product_id))
+SELECT pharmacy_id, product_id, lost_units, list_price, lost_value,
+  row_number() OVER (ORDER BY lost_value DESC NULLS LAST, pharmacy_id, product_id)::BIGINT AS cost_rank FROM costed"""

@@ -619,3 +619,28 @@ SELECT supplier_id, date_trunc('month', date)::DATE AS month, count(*)::BIGINT A
     AS late_rate,
   avg(CASE WHEN delivered_qty < order_qty THEN 1.0 ELSE 0.0 END) AS backorder_rate
 FROM joined WHERE supplier_id IS NOT NULL GROUP BY supplier_id, date_trunc('month', date)"""
+
+
+def route_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route: shipments of valid orders, late rate among delivered ones, mean lead time, damage and
+    cold-chain breach rates. Routes carry shipments of many suppliers, so this separates route trouble
+    from supplier trouble."""
+    rows = fulfilment_features(joined_orders(spark, base_dir)).where(F.col("route_id").isNotNull())
+    lt = F.datediff(F.col("delivery_date"), F.col("ship_date")).cast("double")
+    return rows.groupBy("route_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_shipments"),
+        F.avg((F.col("delivery_date") > F.col("requested_delivery_date")).cast("double")).alias("late_rate"),
+        F.avg(lt).alias("mean_lead_time"),
+        F.avg(F.col("damage_flag").cast("double")).alias("damage_rate"),
+        F.avg(F.col("cold_chain_breach").cast("double")).alias("cold_chain_rate"),
+    )
+
+
+ROUTE_DELAY_REPORT_SQL = JOINED_WITH + """
+SELECT route_id, count(*)::BIGINT AS n_shipments,
+  avg(CASE WHEN delivery_date > requested_delivery_date THEN 1.0 WHEN delivery_date IS NULL THEN NULL ELSE 0.0 END)
+    AS late_rate,
+  avg(date_diff('day', ship_date, delivery_date)::DOUBLE) AS mean_lead_time,
+  avg(coalesce(damage_flag, 0)::DOUBLE) AS damage_rate,
+  avg(CASE WHEN cold_chain_ok = 0 THEN 1.0 ELSE 0.0 END) AS cold_chain_rate
+FROM joined WHERE route_id IS NOT NULL GROUP BY route_id"""

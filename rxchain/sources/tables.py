@@ -107,6 +107,17 @@ SUPPLIER_MASTER = T.StructType(
     ]
 )
 
+PRODUCT_CATALOG = T.StructType(
+    [
+        T.StructField("product_id", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("therapy_class", T.StringType()),
+        T.StructField("is_cold_chain", T.IntegerType()),
+        T.StructField("shelf_life_days", T.LongType()),
+        T.StructField("list_price", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "pharmacy_orders": PHARMACY_ORDERS,
     "order_shipments": ORDER_SHIPMENTS,
@@ -116,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "detector_runs": DETECTOR_RUNS,
     "shock_scenarios": SHOCK_SCENARIOS,
     "supplier_master": SUPPLIER_MASTER,
+    "product_catalog": PRODUCT_CATALOG,
 }
 
 

@@ -56,6 +56,7 @@ CASES = [
     (rk.threshold_scores_table, rk.THRESHOLD_SCORES_SQL),
     (rk.export_dashboard_csv, rk.EXPORT_DASHBOARD_CSV_SQL),
     (rk.supplier_lead_time_trend, rk.SUPPLIER_LEAD_TIME_TREND_SQL),
+    (rk.route_delay_report, rk.ROUTE_DELAY_REPORT_SQL),
     (det.normalize_labels, det.NORMALIZE_LABELS_SQL),
     (det.dataset_profile, det.DATASET_PROFILE_SQL),
     (det.convert_detector_datasets, det.CONVERT_DETECTOR_DATASETS_SQL),
@@ -72,6 +73,7 @@ CASES = [
     (det.lof_scores, det.LOF_SCORES_SQL),
     (inv.inventory_rollforward, inv.INVENTORY_ROLLFORWARD_SQL),
     (inv.stockout_summary, inv.STOCKOUT_SUMMARY_SQL),
+    (inv.stockout_cost, inv.STOCKOUT_COST_SQL),
 ]
 
 # Queries whose input cleaning is exercised hardest by the table copy with
