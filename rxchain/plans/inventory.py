@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.operators import inventory as I
+from rxchain.operators.series import sequence_within
 from rxchain.sources.tables import read_table
 
 
@@ -57,9 +58,12 @@ def stockout_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = I.stockout_summary(rolled_stock(spark, base_dir))
     costed = summary.join(F.broadcast(catalog), "product_id", "left").withColumn(
         "lost_value", F.col("lost_units").cast("double") * F.col("list_price"))
-    w = Window.orderBy(F.col("lost_value").desc_nulls_last(), "pharmacy_id", "product_id")
-    return costed.select("pharmacy_id", "product_id", "lost_units", "list_price", "lost_value",
-                         F.row_number().over(w).cast("long").alias("cost_rank"))
+    # The number of pairs grows with the data, so the rank comes from a global
+    # range-partitioned sort rather than one window task.
+    order = [F.col("lost_value").desc_nulls_last(), F.col("pharmacy_id"), F.col("product_id")]
+    ranked = sequence_within(costed, [], order, name="_idx")
+    return ranked.select("pharmacy_id", "product_id", "lost_units", "list_price", "lost_value",
+                         (F.col("_idx") + F.lit(1)).cast("long").alias("cost_rank"))
 
 
 STOCKOUT_COST_SQL = "WITH " + ROLLED_CTE + """,
