@@ -78,7 +78,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     where a long plan would otherwise be recomputed after an executor loss.
     """
     _checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the plan a second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def local_path(path: str) -> str:
