@@ -197,6 +197,4 @@ def build_features(joined: DataFrame, chronological: bool = False,
     base = fulfilment_features(delivery_features(joined)).persist(storage)
     stats = rolling_features(base, chronological, max_series_rows, chunk_rows).persist(storage)
     medians = feature_medians(stats)
-    # The medians pass has materialised the statistics; the base is no longer needed in memory.
-    base.unpersist()
     return impute_medians(stats, medians)
