@@ -4,8 +4,8 @@ A text is the set of its five-word shingles. A sketch keeps, for each of 128 has
 functions, the smallest exponential variate over the set on a logarithmic scale:
 16 bits that two sets share with a probability close to their Jaccard similarity.
 Sets that agree in all four registers of some band meet in a bucket. In buckets,
-documents are compared with one centre at a time rather than with each other;
-only what no centre has connected is compared pair by pair.
+documents are compared with a centre rather than with each other; only what no
+centre has connected is compared in full, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from rxchain.llm.text import hash_family, keep_rows, shingle_hashes, stored
 REGISTERS, BAND = 128, 4
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 SIMILAR_PERCENT = 75
-CENTRE_ROUNDS = 4
+BLOCK = 128
 SKETCH = "n long, digest binary, bands array<long>"
 _FACTORS, _OFFSETS = hash_family(REGISTERS, seed=1)
 
@@ -111,50 +111,85 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
     return _with_both(stored(near, "near-pairs"), texts).where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _ordered(a: F.Column, b: F.Column) -> list[F.Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component, with their labels."""
+    now = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return stored(now.join(apart.where("low < high").select("bucket"), "bucket"), "open-buckets")
+
+
+def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the texts marked ``first`` and all others of a block, where labels differ.
+
+    Shingles are numbered once; each text of the first kind is then a row of flags,
+    and its overlap with every other text is a sum over that text's numbers.
+    """
+    sets = [np.unique(shingle_hashes(text)) for text in rows["text"]]
+    sizes = np.array([len(s) for s in sets])
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    node, label, flags = rows["node"].to_numpy(), rows["label"].to_numpy(), np.zeros(numbers.max() + 1, bool)
+    out = []
+    for i in np.flatnonzero(rows["first"].to_numpy(bool)):
+        own = numbers[starts[i] : starts[i] + sizes[i]]
+        flags[own] = True
+        shared = np.add.reduceat(flags[numbers], starts, dtype=np.int64)
+        flags[own] = False
+        near = (100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (label != label[i])
+        out += [(node[i], other) for other in node[near]]
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def _remaining_links(now: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between components that share an open bucket.
+
+    Buckets with common members form a cluster. All members outside its largest
+    component are compared with the whole cluster, in blocks of bounded size, so
+    only links leave a task.
+    """
+    heads = now.groupBy("bucket").agg(F.min("node").alias("b"))
+    clusters = components(now.join(heads, "bucket").select(F.col("node").alias("a"), "b").distinct())
+    nodes = stored(now.select("node", "label").distinct()
+                   .join(clusters.select("node", F.col("label").alias("cluster")), "node"), "clusters")
+    sizes = (nodes.groupBy("cluster", "label").count().groupBy("cluster")
+             .agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("most"))
+             .where("n > 2"))  # the two members of a pair have met already
+    rows = (nodes.join(sizes, "cluster").withColumn("first", F.col("label") != F.col("most.label"))
+            .withColumn("rows_of", F.ceil((F.col("n") - F.col("most.count")) / BLOCK))
+            .withColumn("columns_of", F.ceil(F.col("n") / (4 * BLOCK))).join(texts, "node"))
+    place = lambda count: F.pmod(F.xxhash64("node"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    ones = rows.where("first").withColumn("i", place(F.col("rows_of"))).withColumn("j", every(F.col("columns_of")))
+    others = (rows.withColumn("j", place(F.col("columns_of"))).withColumn("i", every(F.col("rows_of")))
+              .withColumn("first", F.lit(False)))
+    return (ones.unionByName(others).select("cluster", "i", "j", "node", "label", "first", "text")
+            .groupBy("cluster", "i", "j").applyInPandas(_compare_block, "a long, b long"))
 
 
 def _connect(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Components over ``members`` (bucket, node), as (node, label).
 
-    Each round compares the members of a bucket with one centre, if they are not
-    connected to it yet. What is still apart after the last round is compared
-    with all other members from which it is apart, so no link within a bucket is lost.
+    First every member of a bucket is compared with one centre: any member, and then,
+    for those still apart, the one with most links. What remains apart is compared in
+    full, so no link within a bucket is lost.
     """
-    links = tested = labels = None
-    for turn in range(CENTRE_ROUNDS + 1):
-        if labels is None:
-            now = members.withColumn("label", F.col("node"))
-        else:
-            now = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-            apart = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            now = stored(now.join(apart.where("low < high").select("bucket"), "bucket"), "open-buckets")
-        if turn < CENTRE_ROUNDS:
-            centre = now.groupBy("bucket").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "label")).alias("c"))
-            pairs = (now.join(centre, "bucket").where("label != c.label")
-                     .select(*_ordered(F.col("node"), F.col("c.node"))))
-        else:
-            sizes = now.groupBy("bucket", "label").count()
-            largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("m"))
-            rest = (now.join(largest, "bucket").where("label != m.label")
-                    .select("bucket", F.col("node").alias("one"), F.col("label").alias("from")))
-            pairs = (now.join(rest, "bucket").where("label != from").select(*_ordered(F.col("node"), F.col("one"))))
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            if turn < CENTRE_ROUNDS and turn:
-                continue
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        found = stored(_links(pairs, sketches, texts), "near-links")
-        links = found if links is None else links.union(found)
-        if labels is None or not found.isEmpty():
-            labels = components(links)
-    return labels if labels is not None else members.select("node", F.col("node").alias("label")).distinct()
+    heads = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("h"), "node")).alias("c"))
+    pairs = stored(members.join(heads, "bucket").where("node != c.node")
+                   .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    links = stored(_links(pairs, sketches, texts), "near-links")
+    labels = components(links)
+
+    now = _open(members, labels)
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    ranked = now.join(degree, "node", "left")
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("count", "node", "label")).alias("c"))
+    again = (now.join(heads, "bucket").where("label != c.label")
+             .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    links = links.union(stored(_links(stored(again, "pairs"), sketches, texts), "near-links"))
+    labels = components(links)
+
+    rest = stored(_remaining_links(_open(members, labels), texts), "near-links")
+    return labels if rest.isEmpty() else components(links.union(rest))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
