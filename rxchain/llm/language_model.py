@@ -143,7 +143,8 @@ def _automaton(words: pd.DataFrame, grams: list[pd.DataFrame], tokens: int, dist
         follow: dict[int, list[tuple[int, int]]] = {}
         for key, c in zip(table["key"].tolist(), table["c"].tolist()):
             follow.setdefault((key >> _BITS) << 1 | longer, []).append((key & mask, c))
-            seen[key << 1 | 1] = c
+            if not longer:  # only words and pairs are contexts
+                seen[key << 1 | 1] = c
         for context, after in follow.items():
             shorter = state_of.get((context >> 1 & mask) << 1, 0) if longer else 0
             state = state_of[context] = len(out.fail)
