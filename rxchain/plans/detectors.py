@@ -73,7 +73,8 @@ def convert_detector_datasets(spark: SparkSession, base_dir: str, out_dir: str |
     clean = D.check_widths(labelled_samples(spark, base_dir)).select(
         "dataset", "row_id", F.col("x").alias("features"), "label")
     out = out_dir or scratch_dir(spark, "datasets")
-    write_table(clean, f"{out}/datasets", partition_by=["dataset"])
+    # Folder names cannot hold every name, so the name stays a column as well.
+    write_table(clean.withColumn("folder", F.col("dataset")), f"{out}/datasets", partition_by=["folder"])
     back = spark.read.parquet(f"{out}/datasets")
     write_table(D.dataset_profile(back, features="features"), f"{out}/dataset_profile")
     return back.select("dataset", "row_id", "features", "label")

@@ -537,7 +537,8 @@ def batch_stress_scenarios(scored: DataFrame, scenarios: DataFrame, seed: int =
         "risk_score_after", "risk_rank_after", "risk_score_delta", "risk_rank_delta",
     )
     if out_dir:
-        write_table(out, f"{out_dir}/scenario_before_after", partition_by=["scenario_id"])
+        write_table(out.withColumn("folder", F.col("scenario_id")), f"{out_dir}/scenario_before_after",
+                    partition_by=["folder"])
         return scored.sparkSession.read.parquet(f"{out_dir}/scenario_before_after").select(*out.columns)
     return out
 
