@@ -67,7 +67,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = fold_part(F.col("doc_id"), 5) == 0
     labels = _table(spark, base_dir, "labels").select("doc_id", "quality").where(~held_out)
-    model = quality.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    # Labels grow with the documents, so they are joined by a sorted merge at any size.
+    model = quality.fit_quality(docs.where(~held_out).join(labels.hint("merge"), "doc_id"))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
