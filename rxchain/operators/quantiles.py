@@ -1,12 +1,13 @@
-"""Exact global quantiles without one giant buffer.
+"""Exact global quantiles without one giant buffer or one sorted partition.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer, which does not survive billions of distinct doubles. Here
-``percentile_approx`` first brackets the wanted ranks, a counting pass checks
-how many values fall below and inside the bracket, and only the bracket (a
-bounded slice) is sorted. While a bracket is still large the search repeats
-inside it. All columns share each pass. The result is the linearly
-interpolated quantile at position q x (m - 1) of the m sorted non-null values.
+``percentile_approx`` first brackets the wanted ranks, so that only a thin slice
+of the rows is shuffled. Rows of the slice are then counted per distinct value,
+which makes any number of equal values a single row, and the values are spread
+over tasks by range. Totals per range say which range holds a rank. All columns
+share each pass. The result is the linearly interpolated quantile at position
+q x (m - 1) of the m sorted non-null values.
 """
 
 from __future__ import annotations
@@ -14,52 +15,53 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BRACKET_LIMIT = 200_000
+from rxchain.session import scratch_dir
+
 ACCURACY = 10_000
-# Up to this many non-null values per column, Spark's exact ``percentile``
-# (one buffer of distinct values per column) is cheaper than bracketing.
-DIRECT_LIMIT = 1_000_000
-
-
-class _Target:
-    def __init__(self, name: str, n: int, ranks: list[int]):
-        self.name = name
-        self.n = n
-        self.ranks = ranks
-        self.lo: float | None = None
-        self.hi: float | None = None
-        self.below = 0
-        self.inside = n
-        self.margin = 3.0 / ACCURACY
-
-    def restricted(self, v: Column) -> Column:
-        if self.lo is None:
-            return v
-        return F.when((v >= F.lit(self.lo)) & (v <= F.lit(self.hi)), v)
-
-
-def _resolve(base: DataFrame, targets: list[_Target]) -> dict[str, dict[int, float]]:
-    """Sort each target's (bounded) bracket and read the wanted ranks, in one job."""
-    parts = []
-    for i, t in enumerate(targets):
-        v = t.restricted(F.col(t.name))
-        parts.append(base.select(F.lit(i).alias("_t"), v.alias("_v")).where(F.col("_v").isNotNull()))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    ranked = union.withColumn("_r", F.row_number().over(Window.partitionBy("_t").orderBy("_v")) - F.lit(1))
-    wanted = F.lit(False)
-    for i, t in enumerate(targets):
-        local = sorted({r - t.below for r in t.ranks})
-        wanted = wanted | ((F.col("_t") == F.lit(i)) & F.col("_r").isin(local))
-    found: dict[str, dict[int, float]] = {t.name: {} for t in targets}
-    for row in ranked.where(wanted).collect():
-        t = targets[row["_t"]]
-        found[t.name][int(row["_r"]) + t.below] = float(row["_v"])
-    return found
+MARGIN = 3.0 / ACCURACY
+
+
+def _slices(base: DataFrame, wanted: list[tuple[str, float]]) -> list[tuple[int, int, float | None, float | None]]:
+    """(non-null count, rows below, low, high) per wanted quantile.
+
+    The ranks it needs lie between low and high; both are None, for the whole
+    column, where the approximate bounds miss them, as on few rows.
+    """
+    aggs = []
+    for i, (c, q) in enumerate(wanted):
+        around = [max(0.0, q - MARGIN), min(1.0, q + MARGIN)]
+        aggs += [F.count(c).alias(f"n{i}"), F.percentile_approx(c, around, ACCURACY).alias(f"b{i}")]
+    bounds = base.agg(*aggs).first()
+    tallies = []
+    for i, (c, _) in enumerate(wanted):
+        low, high = bounds[f"b{i}"] or (0.0, 0.0)
+        tallies += [F.count_if(F.col(c) < F.lit(low)).alias(f"below{i}"),
+                    F.count_if(F.col(c) <= F.lit(high)).alias(f"through{i}")]
+    found = base.agg(*tallies).first()
+    out = []
+    for i, (_, q) in enumerate(wanted):
+        n, below, through = bounds[f"n{i}"], found[f"below{i}"], found[f"through{i}"]
+        position = q * (n - 1)
+        held = n and below <= math.floor(position) and math.ceil(position) < through
+        out.append((n, below, *bounds[f"b{i}"]) if held else (n, 0, None, None))
+    return out
+
+
+def value_counts(base: DataFrame, wanted: list[tuple[str, float]],
+                 slices: list[tuple[int, int, float | None, float | None]]) -> DataFrame:
+    """(target, value, n, part): rows per distinct value of each slice, spread over parts by value."""
+    inside = []
+    for i, ((c, _), (_, _, low, high)) in enumerate(zip(wanted, slices)):
+        value = F.col(c) if low is None else F.when(F.col(c).between(F.lit(low), F.lit(high)), F.col(c))
+        inside.append(F.struct(F.lit(i).alias("target"), value.alias("value")))
+    counts = base.select(F.inline(F.array(*inside))).where("value IS NOT NULL").groupBy("target", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    path = scratch_dir(base.sparkSession, "value_counts")
+    counts.repartitionByRange("target", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    return base.sparkSession.read.schema("target int, value double, n long, part int").parquet(path)
 
 
 def exact_quantiles(df: DataFrame, specs: Sequence[tuple[str, float]]) -> dict[tuple[str, float], float | None]:
@@ -67,80 +69,29 @@ def exact_quantiles(df: DataFrame, specs: Sequence[tuple[str, float]]) -> dict[t
 
     Returns {(column, q): value}; None when the column has no non-null value.
     """
-    cols = sorted({c for c, _ in specs})
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    counts = base.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
-    positions: dict[tuple[str, float], float] = {}
-    targets: dict[str, _Target] = {}
-    for c in cols:
-        n = int(counts[c])
-        if n == 0:
-            continue
-        ranks: set[int] = set()
-        for cc, q in specs:
-            if cc == c:
-                pos = q * (n - 1)
-                positions[(c, q)] = pos
-                ranks.add(int(math.floor(pos)))
-                ranks.add(min(int(math.floor(pos)) + 1, n - 1))
-        targets[c] = _Target(c, n, sorted(ranks))
-
-    if targets and max(t.n for t in targets.values()) <= DIRECT_LIMIT:
-        qs = sorted({(c, q) for c, q in specs if c in targets})
-        row = base.agg(*[F.percentile(F.col(c), F.lit(q)).alias(f"q{i}") for i, (c, q) in enumerate(qs)]).first()
-        direct = {cq: (None if row[f"q{i}"] is None else float(row[f"q{i}"])) for i, cq in enumerate(qs)}
-        return {(c, q): direct.get((c, q)) for c, q in specs}
-
-    values: dict[str, dict[int, float]] = {}
-    open_targets = [t for t in targets.values() if t.inside > BRACKET_LIMIT]
-    ready = [t for t in targets.values() if t.inside <= BRACKET_LIMIT]
-    rounds = 0
-    while open_targets and rounds < 8:
-        rounds += 1
-        aggs = []
-        for i, t in enumerate(open_targets):
-            v = t.restricted(F.col(t.name))
-            span = max(t.inside - 1, 1)
-            p_lo = max(0.0, (min(t.ranks) - t.below) / span - t.margin)
-            p_hi = min(1.0, (max(t.ranks) - t.below) / span + t.margin)
-            aggs.append(F.percentile_approx(v, [p_lo, p_hi], ACCURACY).alias(f"b{i}"))
-        bounds = base.agg(*aggs).first()
-        counters = []
-        for i, t in enumerate(open_targets):
-            v = t.restricted(F.col(t.name))
-            lo, hi = float(bounds[f"b{i}"][0]), float(bounds[f"b{i}"][1])
-            counters.append(F.count_if(v < F.lit(lo)).alias(f"below{i}"))
-            counters.append(F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"inside{i}"))
-        tallies = base.agg(*counters).first()
-        still_open = []
-        for i, t in enumerate(open_targets):
-            lo, hi = float(bounds[f"b{i}"][0]), float(bounds[f"b{i}"][1])
-            below = t.below + int(tallies[f"below{i}"])
-            inside = int(tallies[f"inside{i}"])
-            if below <= min(t.ranks) and max(t.ranks) < below + inside:
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
-                t.margin = 3.0 / ACCURACY
-                (ready if inside <= BRACKET_LIMIT else still_open).append(t)
-            else:
-                t.margin *= 10
-                still_open.append(t)
-        open_targets = still_open
-    ready.extend(open_targets)
-    if ready:
-        values.update(_resolve(base, ready))
-
-    out: dict[tuple[str, float], float | None] = {}
-    for c, q in specs:
-        if c not in targets:
-            out[(c, q)] = None
-            continue
-        pos = positions[(c, q)]
-        r0 = int(math.floor(pos))
-        r1 = min(r0 + 1, targets[c].n - 1)
-        lo, hi = values[c][r0], values[c][r1]
-        out[(c, q)] = lo if hi == lo else lo + (hi - lo) * (pos - r0)
+    wanted = sorted(set(specs))
+    base = df.select(*[F.col(c).cast("double").alias(c) for c in sorted({c for c, _ in wanted})])
+    slices = _slices(base, wanted)
+    counts = value_counts(base, wanted, slices)
+
+    # One row per target and part: few enough for a single window.
+    totals = counts.groupBy("target", "part").agg(F.sum("n").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("target").orderBy("part")) - F.col("total")
+    parts = totals.select("target", "part", before.alias("before"), "total")
+    ranks = [(i, below, q * (n - 1)) for i, ((_, q), (n, below, _, _)) in enumerate(zip(wanted, slices)) if n]
+    if not ranks:
+        return dict.fromkeys(specs)
+    needed = df.sparkSession.createDataFrame(
+        [(i, rank - below) for i, below, at in ranks for rank in {math.floor(at), math.ceil(at)}],
+        "target int, rank long")
+    holding = parts.join(F.broadcast(needed), "target").where("rank >= before AND rank < before + total")
+    through = F.sum("n").over(Window.partitionBy("target", "part", "rank").orderBy("value")) + F.col("before")
+    rows = (counts.join(F.broadcast(holding), ["target", "part"]).withColumn("through", through)
+            .where("rank < through AND rank >= through - n").collect())
+    values = {(r["target"], r["rank"]): r["value"] for r in rows}
+
+    out: dict[tuple[str, float], float | None] = dict.fromkeys(specs)
+    for i, below, at in ranks:
+        low, high = values[i, math.floor(at) - below], values[i, math.ceil(at) - below]
+        out[wanted[i]] = low if high == low else low + (high - low) * (at - math.floor(at))
     return out
-
-
-def exact_median(df: DataFrame, col: str) -> float | None:
-    return exact_quantiles(df, [(col, 0.5)])[(col, 0.5)]

@@ -9,26 +9,32 @@ from rxchain.operators import quantiles as Q
 from rxchain.operators.split import split_by_quota
 
 
-def test_bracketed_quantiles_equal_numpy(spark, monkeypatch):
+def test_exact_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(3)
-    values = rng.normal(size=5000).round(3)
+    values = rng.normal(size=50_000).round(3)
     with_nulls = [(float(v) if i % 11 else None, float(v) * 2) for i, v in enumerate(values)]
     df = spark.createDataFrame(with_nulls, "a double, b double")
-    monkeypatch.setattr(Q, "DIRECT_LIMIT", 100)
-    monkeypatch.setattr(Q, "BRACKET_LIMIT", 300)
-    got = Q.exact_quantiles(df, [("a", 0.5), ("a", 0.995), ("b", 0.1)])
     a = np.array([v for v, _ in with_nulls if v is not None])
-    assert got[("a", 0.5)] == pytest.approx(np.quantile(a, 0.5))
-    assert got[("a", 0.995)] == pytest.approx(np.quantile(a, 0.995))
-    assert got[("b", 0.1)] == pytest.approx(np.quantile(values * 2, 0.1))
+    wanted = [("a", 0.0), ("a", 0.5), ("a", 0.995), ("a", 1.0), ("b", 0.1)]
+    got = Q.exact_quantiles(df, wanted)
+    for c, q in wanted:
+        assert got[(c, q)] == pytest.approx(np.quantile(a if c == "a" else values * 2, q))
 
 
-def test_direct_and_bracketed_quantiles_agree(spark, monkeypatch):
-    df = spark.range(3000).select((F.col("id") % 97).cast("double").alias("v"))
-    direct = Q.exact_quantiles(df, [("v", 0.3)])
-    monkeypatch.setattr(Q, "DIRECT_LIMIT", 10)
-    monkeypatch.setattr(Q, "BRACKET_LIMIT", 50)
-    assert Q.exact_quantiles(df, [("v", 0.3)]) == pytest.approx(direct)
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 101])
+def test_exact_quantiles_of_few_rows(spark, n):
+    df = spark.range(n).select((F.col("id") * F.col("id")).cast("double").alias("v"))
+    wanted = [("v", q) for q in (0.0, 0.05, 0.3, 0.5, 0.95, 1.0)]
+    got = Q.exact_quantiles(df, wanted)
+    squares = np.arange(n) ** 2
+    assert got == {(c, q): pytest.approx(np.quantile(squares, q)) for c, q in wanted}
+
+
+def test_equal_values_are_counted_not_sorted(spark):
+    df = spark.range(200_000).select((F.col("id") % 7).cast("double").alias("v"))
+    wanted = [("v", 0.3), ("v", 0.5)]
+    assert Q.exact_quantiles(df, wanted) == {("v", 0.3): 2.0, ("v", 0.5): 3.0}
+    assert Q.value_counts(df, wanted, [(200_000, 0, None, None)] * 2).count() == 14
 
 
 def test_all_null_column_has_no_quantile(spark):
