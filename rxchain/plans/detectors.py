@@ -8,7 +8,7 @@ Where a result is exact, a ``*_SQL`` constant states it in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxchain.operators import datasets as D
@@ -215,8 +215,6 @@ def best_model_per_dataset(runs: DataFrame) -> DataFrame:
     A window per dataset keeps only its best row; Spark's group-limit
     optimisation trims each partition to its best row before the shuffle.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("dataset").orderBy(F.col("pr_auc").desc(), F.col("roc_auc").desc_nulls_last(),
                                               F.col("run_id").asc())
     return (
@@ -227,6 +225,25 @@ def best_model_per_dataset(runs: DataFrame) -> DataFrame:
     )
 
 
+def detector_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of PR AUC from each logged run of a model on a dataset to its next, to notice decline.
+
+    Runs without a PR AUC are passed over; the first run of a series has no change.
+    """
+    series = Window.partitionBy("dataset", "model").orderBy("run_at", "run_id")
+    runs = _distinct_runs(spark, base_dir).where("pr_auc IS NOT NULL")
+    return runs.select("run_id", "dataset", "model", "run_at", "pr_auc",
+                       F.lag("run_id").over(series).alias("previous_run_id"),
+                       F.lag("pr_auc").over(series).alias("previous_pr_auc")).withColumn(
+        "pr_auc_change", F.col("pr_auc") - F.col("previous_pr_auc"))
+
+
+DETECTOR_DRIFT_SQL = """SELECT run_id, dataset, model, run_at, pr_auc, lag(run_id) OVER series AS previous_run_id,
+  lag(pr_auc) OVER series AS previous_pr_auc, pr_auc - lag(pr_auc) OVER series AS pr_auc_change
+FROM (SELECT DISTINCT * FROM detector_runs) WHERE pr_auc IS NOT NULL
+WINDOW series AS (PARTITION BY dataset, model ORDER BY run_at NULLS FIRST, run_id)"""
+
+
 def summarize_detector_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write best_models (best run per dataset) and model_macro_mean; return best_models."""
     runs = _distinct_runs(spark, base_dir).persist()

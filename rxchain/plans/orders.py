@@ -58,6 +58,12 @@ def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.build_features(joined_orders(spark, base_dir))
 
 
+def unfilled_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table before median filling, for jobs that read only dates and flags."""
+    base = feat.fulfilment_features(feat.delivery_features(joined_orders(spark, base_dir)))
+    return feat.rolling_features(base.persist())
+
+
 KEY = ["order_id", "shipment_id"]
 
 # ---------------------------------------------------------------------------
@@ -565,3 +571,42 @@ def stratified_split(df: DataFrame, label: str = "anomaly_flag_gen", test_size:
 def stratified_split_table(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = joined_orders(spark, base_dir).persist()
     return stratified_split(joined).select(*KEY, "anomaly_flag_gen", "split")
+
+
+# ---------------------------------------------------------------------------
+# Supplier master
+
+
+def current_suppliers(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """The supplier_ids of the master after its latest 'add' or 'remove' changes."""
+    latest = (changes.where(F.col("change").isin("add", "remove")).groupBy("supplier_id")
+              .agg(F.max(F.struct("changed_at", "change_id", "change"))["change"].alias("change")))
+    removed = latest.where("change = 'remove'")
+    added = latest.where("change = 'add'").select("supplier_id")
+    return (master.select("supplier_id").join(removed, "supplier_id", "left_anti").union(added)
+            .where("supplier_id IS NOT NULL").distinct())
+
+
+def supplier_master_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders whose supplier is not in the master, and master suppliers without any order."""
+    suppliers = current_suppliers(read_table(spark, base_dir, "supplier_master"),
+                                  read_table(spark, base_dir, "supplier_master_changes"))
+    orders = current_orders(order_feed(spark, base_dir)).select("order_id", "supplier_id")
+    unknown = orders.join(suppliers, "supplier_id", "left_anti").select(
+        F.lit("UNKNOWN_SUPPLIER").alias("finding"), "order_id", "supplier_id")
+    idle = suppliers.join(orders.select("supplier_id").distinct(), "supplier_id", "left_anti").select(
+        F.lit("NO_ORDERS").alias("finding"), F.lit(None).cast("string").alias("order_id"), "supplier_id")
+    return unknown.union(idle)
+
+
+SUPPLIER_MASTER_CHECK_SQL = with_ctes(CURRENT_ORDERS_CTE, """latest AS (
+  SELECT supplier_id, change FROM supplier_master_changes WHERE change IN ('add', 'remove')
+  QUALIFY row_number() OVER (PARTITION BY supplier_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)""",
+    """suppliers AS (
+  SELECT supplier_id FROM supplier_master WHERE supplier_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.supplier_id = supplier_master.supplier_id AND change = 'remove')
+  UNION SELECT supplier_id FROM latest WHERE change = 'add' AND supplier_id IS NOT NULL)""") + """
+SELECT 'UNKNOWN_SUPPLIER' AS finding, order_id, supplier_id FROM current_orders o
+WHERE NOT EXISTS (SELECT 1 FROM suppliers s WHERE s.supplier_id = o.supplier_id)
+UNION ALL SELECT 'NO_ORDERS', NULL, supplier_id FROM suppliers s
+WHERE NOT EXISTS (SELECT 1 FROM current_orders o WHERE s.supplier_id = o.supplier_id)"""

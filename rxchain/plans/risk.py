@@ -8,21 +8,26 @@ rule of ``rxchain.operators.rules.with_severity_flag`` (severity >= 120).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.operators import risk as R
-from rxchain.operators.features import fulfilment_features
+from rxchain.operators.features import delivery_features, fulfilment_features, rolling_features
+from rxchain.operators.joins import join_shipments
 from rxchain.operators.quantiles import exact_quantiles
 from rxchain.operators.rules import reason_codes, rule_anomaly_flag, rule_reason_codes, with_severity_flag
 from rxchain.operators.scenario import apply_supplier_shock, scenario_delta, shock_backorders, shock_lead_time
+from rxchain.operators.validation import current_orders, valid_orders
 from rxchain.plans.orders import (
     FEATURES_WITH,
     JOINED_WITH,
     feature_rows,
     joined_orders,
+    order_feed,
+    shipment_feed,
+    unfilled_feature_rows,
     valid_order_rows,
     CURRENT_ORDERS_CTE,
     VALID_ORDERS_CTE,
@@ -35,9 +40,13 @@ KEY = ["order_id", "shipment_id"]
 SIX_KPIS = list(R.DEFAULT_WEIGHTS)
 
 
-def scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows with the severity model flag and the rule flag."""
-    return rule_anomaly_flag(with_severity_flag(feature_rows(spark, base_dir)))
+def scored_rows(spark: SparkSession, base_dir: str, filled: bool = False) -> DataFrame:
+    """Feature rows with the severity model flag and the rule flag.
+
+    Flags, KPIs and rankings need no median-filled statistics; ``filled`` adds them.
+    """
+    rows = feature_rows if filled else unfilled_feature_rows
+    return rule_anomaly_flag(with_severity_flag(rows(spark, base_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -138,7 +147,7 @@ CUSTOM_WEIGHTS = {"late_rate": 0.5, "mean_lead_time": 0.3, "cold_chain_rate": 0.
 def custom_weight_risk_rank(spark: SparkSession, base_dir: str,
                             weights: Mapping[str, float] = CUSTOM_WEIGHTS) -> DataFrame:
     """Risk ranking with user weights over KPIs that need no model flag."""
-    features = feature_rows(spark, base_dir)
+    features = unfilled_feature_rows(spark, base_dir)
     ranked = R.risk_rank(R.supplier_kpis(features), weights)
     return ranked.select("supplier_id", *[f"{k}_norm" for k in weights], "risk_score", "risk_rank")
 
@@ -149,11 +158,14 @@ CUSTOM_WEIGHT_RISK_RANK_SQL = (
 )
 
 
+def rule_based_ranking(features: DataFrame) -> DataFrame:
+    rows = rule_anomaly_flag(features)
+    return R.supplier_risk_ranking(rows.withColumn("anomaly_flag", F.col("anomaly_flag_rule")))
+
+
 def rule_based_supplier_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk ranking with the rule flag standing in for the model flag."""
-    rows = rule_anomaly_flag(feature_rows(spark, base_dir))
-    rows = rows.withColumn("anomaly_flag", F.col("anomaly_flag_rule"))
-    return R.supplier_risk_ranking(rows).select(*RANK_COLUMNS)
+    return rule_based_ranking(unfilled_feature_rows(spark, base_dir)).select(*RANK_COLUMNS)
 
 
 RULE_BASED_SUPPLIER_RISK_SQL = (
@@ -251,7 +263,7 @@ def top_anomalies(scored: DataFrame, n: int = 200, only_flagged: bool = True) ->
 
 
 def top_anomalies_table(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
-    return top_anomalies(reason_codes(scored_rows(spark, base_dir)), n)
+    return top_anomalies(reason_codes(scored_rows(spark, base_dir, filled=True)), n)
 
 
 _REASON_SQL = """concat_ws('|',
@@ -296,7 +308,7 @@ RULE_ANOMALIES_SQL = SCORED_WITH + (
 
 
 def rule_anomaly_flag_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rule_anomaly_flag(feature_rows(spark, base_dir)).select(*KEY, "anomaly_flag_rule")
+    return rule_anomaly_flag(unfilled_feature_rows(spark, base_dir)).select(*KEY, "anomaly_flag_rule")
 
 
 RULE_ANOMALY_FLAG_SQL = SCORED_WITH + "SELECT order_id, shipment_id, anomaly_flag_rule FROM scored"
@@ -572,7 +584,7 @@ def export_dashboard_csv(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the risk ranking and scored orders as header CSV folders; read the ranking back."""
     from rxchain.sources.export import export_csv, read_csv_export
 
-    scored = rule_reason_codes(reason_codes(scored_rows(spark, base_dir)))
+    scored = rule_reason_codes(reason_codes(scored_rows(spark, base_dir, filled=True)))
     ranked = R.supplier_risk_ranking(scored)
     out = out_dir or scratch_dir(spark, "export")
     export_csv(ranked, f"{out}/supplier_risk_rank")
@@ -645,3 +657,37 @@ SELECT route_id, count(*)::BIGINT AS n_shipments,
   avg(coalesce(damage_flag, 0)::DOUBLE) AS damage_rate,
   avg(CASE WHEN cold_chain_ok = 0 THEN 1.0 ELSE 0.0 END) AS cold_chain_rate
 FROM joined WHERE route_id IS NOT NULL GROUP BY route_id"""
+
+
+# ---------------------------------------------------------------------------
+# Backtest
+
+QUARTER_STARTS = ["2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01", "2025-04-01", "2025-07-01", "2025-10-01"]
+
+
+def backtest_supplier_risk(spark: SparkSession, base_dir: str, cutoffs: Sequence[str] = QUARTER_STARTS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Does the ranking predict trouble? Suppliers ranked at each quarter start, beside their next quarter.
+
+    A ranking sees only the orders, corrections and shipments that had arrived
+    before its cutoff (midnight UTC). Each ranking, one row per supplier, is written
+    before the next starts.
+    """
+    feed, shipments = order_feed(spark, base_dir), shipment_feed(spark, base_dir)
+    out = out_dir or scratch_dir(spark, "backtest")
+    for cutoff in cutoffs:
+        known = F.col("ingested_at") < F.lit(f"{cutoff} 00:00:00+00:00").cast("timestamp")
+        joined = join_shipments(valid_orders(current_orders(feed.where(known))), shipments.where(known))
+        base = fulfilment_features(delivery_features(joined)).persist()
+        ranking = rule_based_ranking(rolling_features(base)).select("supplier_id", "risk_score", "risk_rank")
+        write_table(ranking, f"{out}/rankings/cutoff={cutoff}")
+        base.unpersist()
+    schema = "supplier_id string, risk_score double, risk_rank long, cutoff date"
+    rankings = spark.read.schema(schema).parquet(f"{out}/rankings")
+    outcome = (fulfilment_features(delivery_features(joined_orders(spark, base_dir)))
+               .groupBy(F.trunc("date", "quarter").alias("cutoff"), "supplier_id")
+               .agg(F.count(F.lit(1)).alias("next_orders"), F.avg("late_flag").alias("next_late_rate"),
+                    F.avg("backorder_flag").alias("next_backorder_rate")))
+    return rankings.join(outcome, ["cutoff", "supplier_id"], "left").select(
+        "cutoff", "supplier_id", "risk_score", "risk_rank", F.coalesce("next_orders", F.lit(0)).alias("next_orders"),
+        "next_late_rate", "next_backorder_rate")

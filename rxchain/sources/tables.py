@@ -107,6 +107,15 @@ SUPPLIER_MASTER = T.StructType(
     ]
 )
 
+SUPPLIER_MASTER_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("supplier_id", T.StringType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
 PRODUCT_CATALOG = T.StructType(
     [
         T.StructField("product_id", T.StringType()),
@@ -127,6 +136,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "detector_runs": DETECTOR_RUNS,
     "shock_scenarios": SHOCK_SCENARIOS,
     "supplier_master": SUPPLIER_MASTER,
+    "supplier_master_changes": SUPPLIER_MASTER_CHANGES,
     "product_catalog": PRODUCT_CATALOG,
 }
 

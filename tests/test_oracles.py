@@ -74,6 +74,8 @@ CASES = [
     (inv.inventory_rollforward, inv.INVENTORY_ROLLFORWARD_SQL),
     (inv.stockout_summary, inv.STOCKOUT_SUMMARY_SQL),
     (inv.stockout_cost, inv.STOCKOUT_COST_SQL),
+    (det.detector_drift, det.DETECTOR_DRIFT_SQL),
+    (od.supplier_master_check, od.SUPPLIER_MASTER_CHECK_SQL),
 ]
 
 # Queries whose input cleaning is exercised hardest by the table copy with
@@ -82,6 +84,7 @@ DIRTY = {
     od.merge_order_feed, od.merge_shipment_feed, od.quarantine_invalid_orders, od.valid_orders_table,
     od.join_shipments_table, od.build_features_table, rk.supplier_risk_rank, rk.batch_stress_scenarios_table,
     det.summarize_detector_runs, det.model_macro_mean_table, inv.inventory_rollforward,
+    det.detector_drift, od.supplier_master_check,
 }
 
 
