@@ -3,7 +3,9 @@
 ``read_datasets`` reads every ``*.csv`` of a folder (listed by Spark, so any
 file system works), names each dataset by its file stem, and stacks them as
 (dataset, row_id, features, label) rows. Files may differ in width, so each
-file is scanned with its own header and the scans are unioned by name.
+file is scanned with its own header and the scans are unioned by name. A row's
+id is its position in the files taken in order of their paths, so it is the same
+however Spark divides the files.
 
 ``matrix_to_table`` turns a table holding a feature matrix and a label vector
 as array columns into one row per observation with ``x1..xd`` and ``label``.
@@ -11,7 +13,7 @@ as array columns into one row per observation with ``x1..xd`` and ``label``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Names under which a feature matrix or a label vector may be stored.
@@ -32,13 +34,14 @@ def read_datasets(spark: SparkSession, folder: str, label: str = "label") -> Dat
     if not paths:
         raise FileNotFoundError(f"no CSV datasets in {folder}")
     parts = []
-    for path in paths:
+    for number, path in enumerate(paths):
         raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
         feats = [c for c in raw.columns if c != label]
         parts.append(
             raw.select(
+                F.struct(F.lit(number).alias("file"), F.col("_metadata.file_block_start").alias("start")).alias("split"),
+                F.monotonically_increasing_id().alias("at"),
                 F.lit(_stem(path)).alias("dataset"),
-                F.monotonically_increasing_id().alias("row_id"),
                 F.array(*[F.col(c).cast("double") for c in feats]).alias("features"),
                 F.col(label).cast("int").alias("label"),
             )
@@ -46,7 +49,12 @@ def read_datasets(spark: SparkSession, folder: str, label: str = "label") -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # One row per split of a file: few enough for a single window.
+    before = F.sum("count").over(Window.orderBy("split")) - F.col("count")
+    splits = out.groupBy("split").count().select("split", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("split").orderBy("at"))
+    return (out.withColumn("place", place).join(splits, "split")
+            .select("dataset", (F.col("before") + F.col("place") - 1).alias("row_id"), "features", "label"))
 
 
 def _pick(columns: list[str], aliases: list[str], kind: str, fallback: str | None) -> str:
@@ -64,8 +72,8 @@ def matrix_to_table(df: DataFrame, features: str | None = None, label: str | Non
     ``df`` holds rows of a feature matrix (array<double> per row) and the label
     as a scalar column, or it holds feature-major rows (one array per feature)
     when there are fewer rows than columns and fewer than 50 rows; then the
-    matrix is transposed with ``posexplode`` and a pivot. Features are found
-    by alias, else the first array column; the label likewise, else the first
+    matrix is transposed, and the label array, given on one row or repeated on
+    all, holds one label per observation. Features are found by alias, else the first array column; the label likewise, else the first
     numeric column.
     """
     arrays = [f.name for f in df.schema.fields if f.dataType.typeName() == "array"]
@@ -75,14 +83,18 @@ def matrix_to_table(df: DataFrame, features: str | None = None, label: str | Non
     shape = df.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size(fcol)).alias("cols")).first()
     rows, cols = int(shape["rows"]), int(shape["cols"] or 0)
     if rows < cols and rows < TRANSPOSE_BELOW:
-        long = df.select(F.monotonically_increasing_id().alias("_f"), F.posexplode(fcol).alias("_obs", "_v"))
-        wide = long.groupBy("_obs").pivot("_f").agg(F.first("_v"))
-        feat_cols = [c for c in wide.columns if c != "_obs"]
-        labels = df.select(F.posexplode(lcol).alias("_obs", "label")) if lcol in arrays else None
-        out = wide.select("_obs", *[F.col(c).cast("double").alias(f"x{i + 1}") for i, c in enumerate(feat_cols)])
-        if labels is not None:
-            out = out.join(labels, "_obs")
-        return out.drop("_obs")
+        # Fewer than 50 rows, numbered before they are taken apart.
+        numbered = df.withColumn("at", F.monotonically_increasing_id())
+        feature = F.row_number().over(Window.orderBy("at")).alias("feature")
+        values = numbered.select(feature, fcol).select("feature", F.posexplode(fcol).alias("observation", "value"))
+        out = values.groupBy("observation").agg(
+            *[F.max(F.when(F.col("feature") == i + 1, F.col("value"))).cast("double").alias(f"x{i + 1}")
+              for i in range(rows)])
+        if lcol in arrays:
+            labels = df.select(F.posexplode(lcol).alias("observation", "label")).groupBy("observation").agg(
+                F.max("label").cast("double").alias("label"))
+            out = out.join(labels, "observation")
+        return out.drop("observation")
     width = cols
     return df.select(
         *[F.element_at(F.col(fcol), i + 1).cast("double").alias(f"x{i + 1}") for i in range(width)],

@@ -57,6 +57,32 @@ def test_read_datasets_names_files_by_stem(spark, tmp_path):
     assert sorted(r["label"] for r in rows) == [0, 1, 1]
 
 
+def test_read_datasets_row_ids_do_not_depend_on_splits(spark, tmp_path):
+    from rxchain.sources.datasets import read_datasets
+
+    for name, start in (("a", 0), ("b", 500)):
+        (tmp_path / f"{name}.csv").write_text("v,label\n" + "".join(f"{start + i},0\n" for i in range(500)))
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (default, "700"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_datasets(spark, str(tmp_path)).collect()
+            assert sorted((r["row_id"], r["features"][0]) for r in rows) == [(i, float(i)) for i in range(1000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+def test_feature_major_matrix_is_turned(spark):
+    from rxchain.sources.datasets import matrix_to_table
+
+    labels = [0, 1, 0, 0]
+    df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0], labels), ([5.0, 6.0, None, 8.0], labels)],
+                               "X array<double>, y array<int>")
+    out = matrix_to_table(df)
+    assert out.columns == ["x1", "x2", "label"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1.0, 5.0, 0.0), (2.0, 6.0, 1.0), (3.0, None, 0.0), (4.0, 8.0, 0.0)]
+
+
 def test_matrix_to_table_by_alias(spark):
     from rxchain.sources.datasets import matrix_to_table
 
