@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 CONTAMINATION_MIN = 0.001
 CONTAMINATION_MAX = 0.5
 CONTAMINATION_DEFAULT = 0.01
+FEATURE_ROWS_BELOW = 50
 
 
 def normalize_labels(df: DataFrame, raw: str = "y", by: Sequence[str] = ("dataset",), out: str = "label") -> DataFrame:
@@ -48,6 +49,29 @@ def check_widths(df: DataFrame, features: str = "x", by: Sequence[str] = ("datas
                              .otherwise(F.col(features))).drop("_wmin", "_wmax")
 
 
+def matrices_to_observations(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled matrices as one row per observation: dataset, observation, features, y.
+
+    ``cells`` has dataset, row, column, value and ``labels`` has dataset, observation, y, all
+    counted from 1. Nothing marks the layout: a matrix with fewer rows than columns
+    and fewer than ``FEATURE_ROWS_BELOW`` rows is taken to hold features as rows. Fails
+    when a dataset lacks its matrix or labels, or has not one label per observation.
+    """
+    shapes = cells.groupBy("dataset").agg(F.max("row").alias("rows"), F.max("column").alias("columns"))
+    turned = (F.col("rows") < F.col("columns")) & (F.col("rows") < FEATURE_ROWS_BELOW)
+    shapes = shapes.select("dataset", turned.alias("turned"), F.when(turned, F.col("columns")).otherwise(F.col("rows")).alias("n"))
+    counts = labels.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_labels"))
+    for odd in shapes.join(counts, "dataset", "full").where("NOT n <=> n_labels").take(1):
+        raise ValueError(f"dataset {odd['dataset']!r} has {odd['n'] or 'no'} observations and {odd['n_labels'] or 'no'} labels")
+    place = lambda a, b: F.when(F.col("turned"), F.col(a)).otherwise(F.col(b)).cast("long")
+    entry = F.struct(place("row", "column").alias("feature"), F.col("value").cast("double").alias("value"))
+    rows = (cells.join(F.broadcast(shapes), "dataset")
+            .groupBy("dataset", place("column", "row").alias("observation"))
+            .agg(F.array_sort(F.collect_list(entry)).alias("entries")))
+    return rows.join(labels, ["dataset", "observation"]).select(
+        "dataset", "observation", F.col("entries.value").alias("features"), "y")
+
+
 def dataset_profile(labelled: DataFrame, features: str = "x", label: str = "label",
                     by: Sequence[str] = ("dataset",)) -> DataFrame:
     """Rows, feature count (largest length) and anomaly rate per dataset."""

@@ -13,7 +13,7 @@ per pair therefore never grows with scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["pharmacy_id", "product_id"]
@@ -43,15 +43,19 @@ def inventory_rollforward(movements: DataFrame, opening: DataFrame) -> DataFrame
                        "arrivals", "daily_sales")
 
 
-def stockout_summary(rolled: DataFrame) -> DataFrame:
-    """Per pair: recorded days, stockout days and rate, and demanded units that went unserved."""
-    lost = F.greatest(
+def lost_units() -> Column:
+    """Demanded units of a rolled-forward row that neither stock nor arrivals could serve."""
+    return F.greatest(
         F.lit(0),
         F.coalesce(F.col("daily_sales"), F.lit(0)) - F.col("starting_inventory") - F.coalesce(F.col("arrivals"), F.lit(0)),
     )
+
+
+def stockout_summary(rolled: DataFrame) -> DataFrame:
+    """Per pair: recorded days, stockout days and rate, and demanded units that went unserved."""
     return rolled.groupBy(*PAIR).agg(
         F.count(F.lit(1)).cast("long").alias("days"),
         F.sum("stockout_flag").cast("long").alias("stockout_days"),
         (F.sum("stockout_flag") / F.count(F.lit(1))).cast("double").alias("stockout_rate"),
-        F.sum(lost).cast("long").alias("lost_units"),
+        F.sum(lost_units()).cast("long").alias("lost_units"),
     )

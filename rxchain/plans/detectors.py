@@ -83,6 +83,15 @@ def convert_detector_datasets(spark: SparkSession, base_dir: str, out_dir: str |
 CONVERT_DETECTOR_DATASETS_SQL = LABELLED_WITH + "SELECT dataset, row_id, x AS features, label FROM labelled"
 
 
+def convert_matrices(cells: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+    """Write labelled matrices as a table of observations with 0/1 labels, and a profile per dataset."""
+    clean = D.normalize_labels(D.matrices_to_observations(cells, labels)).drop("y")
+    write_table(clean, f"{out_dir}/observations")
+    back = cells.sparkSession.read.parquet(f"{out_dir}/observations")
+    write_table(D.dataset_profile(back, features="features"), f"{out_dir}/dataset_profile")
+    return back
+
+
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features standardised per dataset with moments fitted on all of its rows."""
     return D.standard_scale(samples(spark, base_dir)).select("row_id", "dataset", "scaled")

@@ -41,6 +41,18 @@ ORDER_SHIPMENTS = T.StructType(
     ]
 )
 
+SHIPMENT_LEGS = T.StructType(
+    [
+        T.StructField("shipment_id", T.StringType()),
+        T.StructField("leg_no", T.IntegerType()),
+        T.StructField("warehouse_id", T.StringType()),
+        T.StructField("carrier_id", T.StringType()),
+        T.StructField("received_on", T.DateType()),
+        T.StructField("left_on", T.DateType()),
+        T.StructField("arrived_on", T.DateType()),
+    ]
+)
+
 STOCK_MOVEMENTS = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -130,6 +142,7 @@ PRODUCT_CATALOG = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "pharmacy_orders": PHARMACY_ORDERS,
     "order_shipments": ORDER_SHIPMENTS,
+    "shipment_legs": SHIPMENT_LEGS,
     "stock_movements": STOCK_MOVEMENTS,
     "stock_opening": STOCK_OPENING,
     "detector_samples": DETECTOR_SAMPLES,

@@ -176,3 +176,18 @@ def test_forest_beats_chance_on_every_sample_dataset(spark, small_dir):
     joined = scores.join(det.normalize_labels(spark, small_dir), ["row_id", "dataset"])
     aucs = {r["dataset"]: r["roc_auc"] for r in M.roc_auc(joined).collect()}
     assert aucs and all(a > 0.7 for a in aucs.values()), aucs
+
+
+def test_matrices_of_either_layout_become_observations(spark):
+    from rxchain.operators.datasets import matrices_to_observations
+
+    tall = [("tall", r, c, 10.0 * r + c) for r in (1, 2, 3) for c in (1, 2)]
+    wide = [("wide", c, r, 10.0 * r + c) for r in (1, 2, 3) for c in (1, 2)]
+    cells = spark.createDataFrame(tall + wide, "dataset string, row long, column long, value double")
+    labels = spark.createDataFrame([(d, i, i % 2) for d in ("tall", "wide") for i in (1, 2, 3)],
+                                   "dataset string, observation long, y int")
+    rows = sorted(tuple(r) for r in matrices_to_observations(cells, labels).collect())
+    assert rows == [(d, i, [10.0 * i + 1, 10.0 * i + 2], i % 2) for d in ("tall", "wide") for i in (1, 2, 3)]
+    for wrong in (labels.where("dataset = 'tall'"), labels.where("observation < 3")):
+        with pytest.raises(ValueError, match="observations"):
+            matrices_to_observations(cells, wrong)

@@ -9,6 +9,7 @@ from rxchain.plans import detectors as det
 from rxchain.plans import inventory as inv
 from rxchain.plans import orders as od
 from rxchain.plans import risk as rk
+from rxchain.plans import tracing as tr
 
 CASES = [
     (od.merge_order_feed, od.MERGE_ORDER_FEED_SQL),
@@ -76,6 +77,8 @@ CASES = [
     (inv.stockout_cost, inv.STOCKOUT_COST_SQL),
     (det.detector_drift, det.DETECTOR_DRIFT_SQL),
     (od.supplier_master_check, od.SUPPLIER_MASTER_CHECK_SQL),
+    (tr.trace_delivery_delays, tr.TRACE_DELIVERY_DELAYS_SQL),
+    (tr.trace_stockouts, tr.TRACE_STOCKOUTS_SQL),
 ]
 
 # Queries whose input cleaning is exercised hardest by the table copy with
@@ -85,6 +88,7 @@ DIRTY = {
     od.join_shipments_table, od.build_features_table, rk.supplier_risk_rank, rk.batch_stress_scenarios_table,
     det.summarize_detector_runs, det.model_macro_mean_table, inv.inventory_rollforward,
     det.detector_drift, od.supplier_master_check,
+    tr.trace_delivery_delays, tr.trace_stockouts,
 }
 
 
