@@ -5,10 +5,12 @@ the next state and adds its smoothed log-probability. Otherwise the state's
 failure arc drops the oldest word of the context and adds its backoff weight. So a
 text is scored in one pass from left to right.
 
-Counts of single words are exact and cover every training text. Words with at
-least a millionth of all tokens, and n-grams with a hundred-thousandth, are held in
-the automaton: those shares bound its size by 1,000,000 words and 100,000 n-grams of
-each order at any corpus size. Rarer words are scored by a join with the table of counts.
+Every word, pair and triple of the training texts counts, however rare. The log-probability
+of a text is a sum of one weight for each of its n-grams, so the n-grams can be looked up
+apart from each other. Words with at least a millionth of all tokens, and n-grams with a
+hundred-thousandth, are held in the automaton: those shares bound its size by 1,000,000
+words and 100,000 n-grams of each order at any corpus size. The weights of all others stay
+in a table and are added by a join.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxchain.llm.text import stored, word_key, words_of
+from rxchain.llm.text import mixed, stored, word_key, words_of
 
 END = b"\n"  # no word can hold it
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
@@ -34,18 +36,14 @@ DISCOUNT, ADDED = 0.5, 0.1
 _BITS = 20  # of a word's number; WORD_SHARE allows no more than 2**20 words
 
 
-class _Numbers(dict):
-    """Numbers of frequent words by their bytes, -1 for others; filled as words are met."""
-
-    def __init__(self, by_key: dict[int, int]) -> None:
-        super().__init__()
-        self.by_key = by_key
+class _Keys(dict):
+    """Hashes of words by their bytes; filled as words are met."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        number = self[word] = self.by_key.get(word_key(word), -1)
-        return number
+        key = self[word] = word_key(word)
+        return key
 
 
 @dataclass
@@ -58,6 +56,13 @@ class Automaton:
     arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
     fail: list[int] = field(default_factory=lambda: [0])
     backoff: list[float] = field(default_factory=lambda: [0.0])
+    held: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # sorted keys of its pairs and triples
+
+    def lacks(self, grams: np.ndarray) -> np.ndarray:
+        """Those of the pairs or triples that have no arc."""
+        if not len(self.held):
+            return grams
+        return grams[self.held[np.minimum(np.searchsorted(self.held, grams), len(self.held) - 1)] != grams]
 
     def read(self, numbers: list[int]) -> float:
         """log10 probability of the words, without the single-word part of those numbered -1."""
@@ -83,9 +88,13 @@ class Automaton:
 
 @dataclass
 class LanguageModel:
-    """Exact word counts (key, c), their total and number, and the automaton on every executor."""
+    """Weights of all n-grams (key, known, base, weight), the number of tokens and of words, and the automaton.
+
+    A key can have several rows, which add up. known is 1 in one row of each word; base
+    and weight are what the n-gram adds to both scores beyond an unseen one.
+    """
 
-    counts: DataFrame
+    weights: DataFrame
     tokens: int
     distinct: int
     automaton: Broadcast
@@ -108,61 +117,59 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _gram_counter(numbers: Broadcast, known: Broadcast, order: int) -> Callable:
-    """Counts n-grams whose words, and for order 3 whose two pairs, are known."""
+def _gram_counter(order: int) -> Callable:
+    """Counts n-grams by key, with the keys of all but their last and all but their first word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = _Numbers(numbers.value)
-        for batch in batches:
-            ids: list[int] = []
-            for text in batch.column(0):
-                ids.extend(map(number.__getitem__, words_of(text.as_py())))
-                ids += (number[END], -1)
+        key, end = _Keys(), word_key(END)
+        ids: list[int] = []
+
+        def flush() -> pa.RecordBatch:
             each = np.array(ids, np.int64)
-            grams, whole = each[:-1] << _BITS | each[1:], (each[:-1] >= 0) & (each[1:] >= 0)
+            whole = each[:-1] != end  # n-grams do not reach into the next text
             if order == 3:
-                pairs = known.value
-                place = np.minimum(np.searchsorted(pairs, grams), len(pairs) - 1)
-                whole &= pairs[place] == grams
-                grams, whole = grams[:-1] << _BITS | each[2:], whole[:-1] & whole[1:]
-            keys, counts = np.unique(grams[whole], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "c"])
+                each, whole = mixed(each[:-1], each[1:]), whole[:-1] & whole[1:]
+            heads, tails = each[:-1][whole], each[1:][whole]
+            keys, first, counts = np.unique(mixed(heads, tails), return_index=True, return_counts=True)
+            ids.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (keys, heads[first], tails[first], counts)],
+                                              ["key", "head", "tail", "c"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                ids.extend(map(key.__getitem__, words_of(text.as_py())))
+                ids.append(end)
+                if len(ids) > 1_000_000:
+                    yield flush()
+        yield flush()
 
     return count
 
 
-def _automaton(words: pd.DataFrame, grams: list[pd.DataFrame], tokens: int, distinct: int) -> Automaton:
-    """States and arcs from frequent words (key, c) and n-grams of order 2, 3 (key, c)."""
+def _automaton(words: pd.DataFrame, orders: list[tuple[pd.DataFrame, pd.DataFrame]], tokens: int,
+               distinct: int) -> Automaton:
+    """States and arcs from frequent words (key, c), and for orders 2 and 3 frequent n-grams and contexts."""
     below = log10(tokens + ADDED * (distinct + 1))
-    out = Automaton({k: n for n, k in enumerate(words["key"].tolist())},
-                    [log10(c + ADDED) - below for c in words["c"].tolist()], [0] * len(words))
-    mask = (1 << _BITS) - 1
-    state_of: dict[int, int] = {}  # context (word, or pair as in the keys) plus its length in the lowest bit
-    seen = {(n << 1): c for n, c in enumerate(words["c"].tolist())}
-    for longer, table in enumerate(grams):
-        follow: dict[int, list[tuple[int, int]]] = {}
-        for key, c in zip(table["key"].tolist(), table["c"].tolist()):
-            follow.setdefault((key >> _BITS) << 1 | longer, []).append((key & mask, c))
-            if not longer:  # only words and pairs are contexts
-                seen[key << 1 | 1] = c
-        for context, after in follow.items():
-            shorter = state_of.get((context >> 1 & mask) << 1, 0) if longer else 0
-            state = state_of[context] = len(out.fail)
-            total, given, lower = seen[context], 0.0, 0.0
-            for word, c in after:
-                share = (c - DISCOUNT) / total
-                given += share
-                lower += 10 ** _probability(out, shorter, word)
-                out.arcs[state << _BITS | word] = (0, log10(share))
-            out.fail.append(shorter)
-            out.backoff.append(log10(max(1 - given, 1e-9) / max(1 - lower, 1e-9)))
-    for n in range(len(words)):
-        out.start[n] = state_of.get(n << 1, 0)
-    context_of = {state: context for context, state in state_of.items()}
-    for arc, (_, value) in out.arcs.items():  # the longest known context that the text now ends in
-        context, word = context_of[arc >> _BITS], arc & mask
-        pair = ((context >> 1 & mask) << _BITS | word) << 1 | 1
-        out.arcs[arc] = (state_of.get(pair, out.start[word]), value)
+    numbers = {k: n for n, k in enumerate(words["key"].tolist())}
+    out = Automaton(numbers, [log10(c + ADDED) - below for c in words["c"].tolist()])
+    state_of: dict[int, int] = {}  # by key of the context
+    tail_of: dict[int, int] = {}
+    last = dict(numbers)  # number of the last word, by key
+    arcs: list[tuple[int, int, float]] = []  # arc, key of the longest context after it, log10 probability
+    for longer, (grams, contexts) in enumerate(orders):
+        total_of = dict(zip(contexts["head"].tolist(), contexts["total"].tolist()))
+        for head, backoff in zip(contexts["head"].tolist(), contexts["backoff"].tolist()):
+            state_of[head] = len(out.fail)
+            out.fail.append(state_of[tail_of[head]] if longer else 0)
+            out.backoff.append(backoff)
+        for key, head, tail, c in zip(*(grams[name].tolist() for name in ("key", "head", "tail", "c"))):
+            last[key], tail_of[key] = last[tail], tail
+            arcs.append((state_of[head] << _BITS | last[tail], tail if longer else key,
+                         log10((c - DISCOUNT) / total_of[head])))
+    out.start = [state_of.get(k, 0) for k in numbers]
+    for arc, after, value in arcs:
+        out.arcs[arc] = (state_of.get(after, out.start[last[after]]), value)
+    out.held = np.sort(np.concatenate([out.held, *(grams["key"].to_numpy(np.int64) for grams, _ in orders)]))
     return out
 
 
@@ -182,38 +189,55 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     A text's tokens are its words between ASCII whitespace, with A-Z in lower
     case, and one end. Null texts are empty. Without any text the model knows no word.
     """
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
-    kind = "key long, c long"
-    counts = stored(texts.mapInArrow(_count_words, kind).groupBy("key").agg(F.sum("c").alias("c")).where("c > 0"),
-                    "word-counts")
+    counts = stored(texts.mapInArrow(_count_words, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
+                    .where("c > 0"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     words = counts.where(F.col("c") >= WORD_SHARE * tokens).orderBy("key").toPandas()
-    numbers = context.broadcast({k: n for n, k in enumerate(words["key"].tolist())})
-    grams: list[pd.DataFrame] = []
+    more = F.log10(F.col("c") + F.lit(ADDED)) - F.lit(log10(ADDED))
+    weights = counts.select("key", F.lit(1).alias("known"), more.alias("base"), more.alias("weight"))
+    below = log10(tokens + ADDED * (distinct + 1)) if tokens else 0.0
+    lower = counts.select("key", (F.log10(F.col("c") + F.lit(ADDED)) - F.lit(below)).alias("p"))
+    orders: list[tuple[pd.DataFrame, pd.DataFrame]] = []
     for order in range(2, ORDER + 1):
-        known = context.broadcast(np.sort(grams[-1]["key"].to_numpy()) if grams else None)
-        if grams and grams[-1].empty:
-            break
-        found = texts.mapInArrow(_gram_counter(numbers, known, order), kind).groupBy("key").agg(F.sum("c").alias("c"))
-        grams.append(found.where(F.col("c") >= max(1, GRAM_SHARE * tokens)).toPandas())
-    return LanguageModel(counts, tokens, distinct, context.broadcast(_automaton(words, grams, tokens, distinct)))
-
-
-def _scorer(model: Broadcast) -> Callable:
+        found = (texts.mapInArrow(_gram_counter(order), "key long, head long, tail long, c long")
+                 .groupBy("key", "head", "tail").agg(F.sum("c").alias("c")))
+        grams = stored(found.join(lower.select(F.col("key").alias("tail"), F.col("p").alias("low")), "tail"), "grams")
+        # Each context is followed by a word or the end, so its n-grams add up to its own count.
+        free = F.lit(DISCOUNT) * F.count("*") / F.sum("c")
+        contexts = stored(grams.groupBy("head").agg(
+            F.sum("c").alias("total"),
+            (F.log10(free) - F.log10(F.greatest(1 - F.sum(F.pow(F.lit(10.0), "low")), F.lit(1e-9)))).alias("backoff")),
+            "contexts")
+        p = F.log10((F.col("c") - F.lit(DISCOUNT)) / F.col("total"))
+        lower = stored(grams.join(contexts, "head").select("key", p.alias("p"), (p - F.col("low") - F.col("backoff"))
+                                                           .alias("weight")), "gram-weights")
+        for table in (lower.select("key", "weight"), contexts.select("head", "backoff")):
+            weights = weights.union(table.select(F.col(table.columns[0]), F.lit(0), F.lit(0.0), F.col(table.columns[1])))
+        often = max(1, GRAM_SHARE * tokens)
+        orders.append((grams.where(F.col("c") >= often).select("key", "head", "tail", "c").toPandas(),
+                       contexts.where(F.col("total") >= (WORD_SHARE * tokens if order == 2 else often)).toPandas()))
+    automaton = _automaton(words, orders, tokens, distinct) if tokens else Automaton({}, [])
+    return LanguageModel(weights, tokens, distinct, docs.sparkSession.sparkContext.broadcast(automaton))
+
+
+def _scorer(model: Broadcast, unseen: float) -> Callable:
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton: Automaton = model.value
-        number = _Numbers(automaton.numbers)
+        key = _Keys()
         for batch in texts:
             rows = []
             for text in batch:
-                words = [*words_of(text), END]
-                ids = list(map(number.__getitem__, words))
-                rare = Counter(w for w, n in zip(words, ids) if n < 0) if -1 in ids else {}
+                keys = list(map(key.__getitem__, [*words_of(text), END]))
+                ids = [automaton.numbers.get(k, -1) for k in keys]
                 known = [automaton.single[n] for n in ids if n >= 0]
-                rows.append((len(ids), len(known), sum(known), automaton.read(ids),
-                             [{"key": word_key(w), "times": n} for w, n in rare.items()]))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare"])
+                words = np.array(keys, np.int64)
+                pairs = mixed(words[:-1], words[1:])
+                rest = np.concatenate([words[np.array(ids) < 0], automaton.lacks(pairs),
+                                       automaton.lacks(mixed(pairs[:-1], pairs[1:]))])
+                new = (len(ids) - len(known)) * unseen
+                rows.append((len(ids), len(known), sum(known) + new, automaton.read(ids) + new, rest))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rest"])
 
     return score
 
@@ -225,17 +249,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     training), base_score (single words) and score (automaton). Null and empty texts
     are one end token. Repeated rows are scored one by one.
     """
-    out = "n_tokens long, n_known long, base_score double, score double, rare array<struct<key:bigint,times:bigint>>"
-    score = F.pandas_udf(_scorer(model.automaton), out)
+    out = "n_tokens long, n_known long, base_score double, score double, rest array<bigint>"
+    unseen = log10(ADDED) - log10(model.tokens + ADDED * (model.distinct + 1))
+    score = F.pandas_udf(_scorer(model.automaton, unseen), out)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("doc_id"),
                               score(F.col(f"`{text_col}`").cast("string")).alias("s"))
                   .select("row", "doc_id", "s.*"), "scored-texts")
-    below = log10(model.tokens + ADDED * (model.distinct + 1))
-    seen = F.coalesce("c", F.lit(0))
-    rare = (rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model.counts, "key", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * (F.log10(seen + F.lit(ADDED)) - below)).alias("more"),
-                                F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("also")))
-    more = F.coalesce("more", F.lit(0.0))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("also", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+    rest = (rows.select("row", F.explode("rest").alias("key")).join(model.weights, "key")
+            .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "weight")]))
+    plus = lambda name, more: (F.col(name) + F.coalesce(F.col(f"more_{more}"), F.lit(0))).alias(name)
+    return rows.drop("rest").join(rest, "row", "left").select(
+        "doc_id", "n_tokens", plus("n_known", "known"), plus("base_score", "base"), plus("score", "weight"))

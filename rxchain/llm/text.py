@@ -67,6 +67,16 @@ def word_key(word: bytes) -> int:
     return value - 2**64 if value >> 63 else value
 
 
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs of 64-bit hashes, in order, as signed integers."""
+    out = first.view(np.uint64) * _MIX
+    out ^= out >> np.uint64(29)
+    out += second.view(np.uint64)
+    out *= _MIX
+    out ^= out >> np.uint64(32)
+    return out.view(np.int64)
+
+
 def byte_trigrams(text: str, size: int) -> np.ndarray:
     """All three-byte n-grams of a text in UTF-8, hashed to 0 .. ``size`` - 1 (a power of two)."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
