@@ -78,19 +78,19 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                   sample: int = SAMPLE_PER_LANGUAGE) -> LanguageCentroids:
     """Centroids for every language of ``labelled``; rows with a null text or language are left out.
 
-    About ``sample`` texts per language, chosen by hash, are used, so each language
-    is clustered in one task of bounded size. Only centroids and feature
-    statistics reach the driver.
+    About ``sample`` different texts per language, chosen by hash, are clustered, so each
+    language takes one task of bounded size. How many texts have each feature is counted
+    over all rows. Only centroids and feature statistics reach the driver.
     """
     spark = labelled.sparkSession
     rows = (labelled.select(F.col(f"`{text_col}`").cast("string").alias("text"), F.col(f"`{lang_col}`").alias("lang"))
             .where("text is not null and lang is not null"))
-    sizes = rows.groupBy("lang").count()
+    sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
     place = F.shiftrightunsigned(F.xxhash64("text", F.lit(11)), 11) / F.lit(float(1 << 53))
     chosen = stored(rows.join(F.broadcast(sizes), "lang").withColumn("place", place)
                     .where(F.col("place") * F.col("count") < sample).dropDuplicates(["lang", "text"])
                     .select("lang", "text", "place"), "language-sample")
-    seen = chosen.mapInPandas(_seen_in, "feature int, n long").groupBy("feature").agg(F.sum("n")).collect()
+    seen = rows.select("text").mapInPandas(_seen_in, "feature int, n long").groupBy("feature").agg(F.sum("n")).collect()
     counts = np.zeros(FEATURES + 1)
     for feature, n in seen:
         counts[feature] = n  # -1, the last place, holds the number of texts
