@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.llm import exact_duplicates as exact
-from rxchain.llm import contamination, language_id, language_model, mixing, quality, secrets, warc
+from rxchain.llm import contamination, language_id, language_model, mixing, quality, repeated_passages, secrets, warc
 from rxchain.llm import near_duplicates as near
 from rxchain.llm.text import fold_part
 from rxchain.session import scratch_dir
@@ -92,3 +92,13 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of what is left without it."""
+    found = repeated_passages.find_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    kept = repeated_passages.without_repeats(found)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
