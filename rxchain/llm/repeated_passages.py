@@ -32,6 +32,7 @@ GRAM = 64
 STARTS = 128  # starts of strings in one block
 SORTED_TOGETHER = 256  # more different blocks of one core are compared by hashes of their strings
 PIECE = 1 << 20
+BLOCK_ROWS = 50_000
 SPANS = "array<struct<start:int,end:int>>"
 _POSITION = np.uint64(2 * PIECE - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -41,8 +42,9 @@ _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base, and of its inverse, modulo 2**64."""
-    power = lambda base: np.cumprod(np.concatenate([[1], np.full(size, base, np.uint64)]).astype(np.uint64))
-    return power(_BASE), power(pow(_BASE, -1, 2**64))
+    out = np.full((2, size + 1), 1, np.uint64)
+    out[0, 1:], out[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
+    return tuple(np.cumprod(out, axis=1, dtype=np.uint64))
 
 
 def _anchors(data: np.ndarray, least: int) -> np.ndarray:
@@ -104,19 +106,22 @@ def _signed(values: list[int]) -> pa.Array:
 
 def _block_rows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, marks, texts = (batch.column(i) for i in range(3))
-        rows, source = [], []
-        for n, text in enumerate(texts):
+        rows: list[tuple] = []
+        for n, text in enumerate(batch.column("text")):
             if len(text := text.as_py()) >= least:
-                found = list(text_blocks(text, least))
-                rows += found
-                source += [n] * len(found)
-        if rows:
-            first, starts, offset, core, whole = zip(*rows)
-            taken = pa.array(source, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(taken), marks.take(taken), *(pa.array(x, pa.int32()) for x in (first, starts, offset)),
-                 _signed(core), _signed(whole)], ["doc_id", "mark", "first", "starts", "offset", "core", "whole"])
+                rows += [(n, *block) for block in text_blocks(text, least)]
+            if rows and (len(rows) > BLOCK_ROWS or n == batch.num_rows - 1):
+                yield _as_batch(batch, rows)
+                rows = []
+
+
+def _as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    source, first, starts, offset, core, whole = zip(*rows)
+    taken = pa.array(source, pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(taken), batch.column("mark").take(taken),
+         *(pa.array(x, pa.int32()) for x in (first, starts, offset)), _signed(core), _signed(whole)],
+        ["doc_id", "mark", "first", "starts", "offset", "core", "whole"])
 
 
 def _cut_blocks(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
