@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from rxchain.llm.text import fresh_name, stored
 LEAST_BYTES = 400
 GRAM = 64
 STARTS = 128  # starts of strings in one block
-SORTED_TOGETHER = 256  # more different blocks of one core are compared by hashes of their strings
+SORTED_TOGETHER = 1000  # more different blocks of one core are compared by hashes of their strings
 PIECE = 1 << 20
 BLOCK_ROWS = 50_000
 SPANS = "array<struct<start:int,end:int>>"
@@ -83,13 +84,14 @@ def text_blocks(text: bytes, least: int = LEAST_BYTES) -> Iterator[tuple[int, in
                    xxhash.xxh3_64_intdigest(view[first : end + least], 1))
 
 
-def repeated_starts(offsets: list[int], texts: list[bytes], least: int = LEAST_BYTES) -> Iterator[tuple[int, int, int]]:
-    """(block, first, last) for runs of starts whose strings of ``least`` bytes stand in another block too.
+def repeated_starts(offsets: list[int], texts: list[bytes], least: int = LEAST_BYTES) -> dict[int, tuple[int, int]]:
+    """First and last start, by block, of strings of ``least`` bytes that stand in another block too.
 
     All blocks have the same core, at ``offsets``. Two of them agree from some point before
     the core on; the order of the reversed beginnings names all such points, and sorting the
     suffixes from there shows how far blocks agree.
     """
+    found: dict[int, tuple[int, int]] = {}
     _, before = deep_shallow_order([text[:offset][::-1] for offset, text in zip(offsets, texts)])
     for reach in set(before[1:]):
         able = [i for i, offset in enumerate(offsets) if offset >= reach]
@@ -97,7 +99,10 @@ def repeated_starts(offsets: list[int], texts: list[bytes], least: int = LEAST_B
         for n in range(1, len(order)):
             if shared[n] >= least:
                 for i in (able[order[n - 1]], able[order[n]]):
-                    yield i, offsets[i] - reach, offsets[i] - reach + shared[n] - least
+                    start = offsets[i] - reach
+                    low, high = found.get(i, (start, start))
+                    found[i] = min(low, start), max(high, start + shared[n] - least)
+    return found
 
 
 def _signed(values: list[int]) -> pa.Array:
@@ -124,62 +129,71 @@ def _as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         ["doc_id", "mark", "first", "starts", "offset", "core", "whole"])
 
 
+def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """``rows`` in tables of bounded size."""
+    while part := list(islice(rows, BLOCK_ROWS)):
+        yield pd.DataFrame(part, columns=columns)
+
+
 def _cut_blocks(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield pd.DataFrame([(b["core"], b["whole"], b["offset"], text[b["first"] : b["first"] + b["starts"] + least - 1])
-                            for text, blocks in zip(frame["text"], frame["blocks"]) for b in blocks],
-                           columns=["core", "whole", "offset", "text"])
+    rows = ((b["core"], b["whole"], b["many"], b["offset"], text[b["first"] : b["first"] + b["starts"] + least - 1])
+            for frame in frames for text, blocks in zip(frame["text"], frame["blocks"]) for b in blocks)
+    return _frames(rows, ["core", "whole", "many", "offset", "text"])
 
 
-def _sort_blocks(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    """Runs of repeated starts per block; rows come sorted by core, each core in one task."""
+def _sorted_runs(frames: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[int, int, int, int]]:
     rows = (row for frame in frames for row in frame.itertuples(index=False))
     for core, members in groupby(rows, key=lambda row: row.core):
-        blocks = {row.whole: row for row in members}
-        names = list(blocks)
-        found = repeated_starts([b.offset for b in blocks.values()], [b.text for b in blocks.values()], least)
-        if runs := [(core, names[i], a, b) for i, a, b in set(found)]:
-            yield pd.DataFrame(runs, columns=["core", "whole", "a", "b"])
+        blocks = list({row.whole: row for row in members}.values())
+        for i, (a, b) in repeated_starts([x.offset for x in blocks], [x.text for x in blocks], least).items():
+            yield core, blocks[i].whole, a, b
 
 
-def _hash_strings(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield pd.DataFrame([(row.core, row.whole, at, xxhash.xxh3_128_digest(row.text[at : at + least]))
-                            for row in frame.itertuples(index=False) for at in range(len(row.text) - least + 1)],
-                           columns=["core", "whole", "a", "string"])
+def _sort_blocks(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """Repeated starts per block; rows come sorted by core, each core in one task."""
+    return _frames(_sorted_runs(frames, least), ["core", "whole", "a", "b"])
 
 
-def _merged(spans: pd.Series) -> pd.Series:
-    """Sorted spans without overlaps; spans that touch become one."""
-    out = []
-    for found in spans:
-        merged: list[list[int]] = []
-        for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else ())):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(end, merged[-1][1])
-            else:
-                merged.append([start, end])
-        out.append([{"start": a, "end": b} for a, b in merged])
-    return pd.Series(out, dtype=object)
+def _hash_strings(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    rows = ((row.core, row.whole, at, xxhash.xxh3_128_digest(row.text[at : at + least]))
+            for frame in frames for row in frame.itertuples(index=False) for at in range(len(row.text) - least + 1))
+    return _frames(rows, ["core", "whole", "a", "string"])
+
+
+def _merged(spans: pa.Array) -> pa.Array:
+    """Spans of each row in order and without overlaps; spans that touch become one."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    flat, row = pc.list_flatten(spans), pc.list_parent_indices(spans).to_numpy().astype(np.int64) << 32
+    start, end = (row + flat.field(i).to_numpy() for i in range(2))
+    order = np.argsort(start)
+    row, start, reach = row[order] >> 32, start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])[: len(start)])
+    last = np.append(first[1:], len(start))[: len(first)] - 1
+    low = 2**32 - 1
+    pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[first] & low, reach[last] & low)],
+                                       fields=list(kind.value_type))
+    counts = np.bincount(row[first], minlength=len(spans))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pairs, type=kind)
 
 
 def _edge_runs(edges: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """(core, whole, a, b): runs of repeated starts in blocks that share a core but differ around it."""
+    """(core, whole, a, b): first and last repeated start in blocks that share a core but differ around it."""
     one = edges.groupBy("core", "whole").agg(F.min(F.struct("doc_id", "mark", "first", "starts", "offset")).alias("at"))
     one = stored(one, "edge-blocks")
     sizes = one.groupBy("core").agg((F.count(F.lit(1)) > SORTED_TOGETHER).alias("many"))
-    wanted = (one.groupBy("at.doc_id", "at.mark")
-              .agg(F.collect_list(F.struct("core", "whole", "at.first", "at.starts", "at.offset")).alias("blocks")))
-    cut = (texts.join(wanted, ["doc_id", "mark"]).select("text", "blocks")
-           .mapInPandas(lambda frames: _cut_blocks(frames, least), "core long, whole long, offset int, text binary"))
-    cut = stored(cut.join(sizes, "core"), "edge-texts")
+    wanted = (one.join(sizes, "core").groupBy("at.doc_id", "at.mark")
+              .agg(F.collect_list(F.struct("core", "whole", "many", "at.first", "at.starts", "at.offset")).alias("blocks")))
+    cut = stored(texts.join(wanted, ["doc_id", "mark"]).select("text", "blocks").mapInPandas(
+        lambda frames: _cut_blocks(frames, least), "core long, whole long, many boolean, offset int, text binary"), "edge-texts")
 
-    few = (cut.where("not many").drop("many").repartition("core").sortWithinPartitions("core")
+    few = (cut.where("not many").repartition("core").sortWithinPartitions("core")
            .mapInPandas(lambda frames: _sort_blocks(frames, least), "core long, whole long, a int, b int"))
-    strings = cut.where("many").drop("many").mapInPandas(lambda frames: _hash_strings(frames, least),
-                                                         "core long, whole long, a int, string binary").distinct()
-    again = strings.groupBy("core", "string").count().where("count > 1").drop("count")
-    many = strings.join(again, ["core", "string"]).select("core", "whole", "a", F.col("a").alias("b"))
+    strings = cut.where("many").mapInPandas(lambda frames: _hash_strings(frames, least),
+                                            "core long, whole long, a int, string binary")
+    # A block stands for itself once, however often its text was read.
+    pairs = strings.groupBy("core", "string").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+    many = (strings.join(pairs.where("low < high").select("core", "string"), ["core", "string"])
+            .groupBy("core", "whole").agg(F.min("a").alias("a"), F.max("a").alias("b")))
     return few.union(many)
 
 
@@ -214,7 +228,8 @@ def find_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         "doc_id", "mark", span(F.col("a"), F.least("b", F.col("starts") - 1)).alias("span"))
     spans = whole.union(part).groupBy(F.col("doc_id").alias(key), F.col("mark").alias(mark)).agg(F.collect_set("span").alias("spans"))
     found = keyed.drop("repeats").join(spans.withColumnRenamed("spans", "repeats"), [key, mark], "left")
-    return (found.withColumn("repeats", F.pandas_udf(_merged, SPANS)("repeats"))
+    spans = F.coalesce("repeats", F.array().cast(SPANS))
+    return (found.withColumn("repeats", F.arrow_udf(_merged, SPANS)(spans))
             .select(*[f"`{c}`" for c in docs.columns if c.lower() != "repeats"], "repeats"))
 
 
