@@ -30,8 +30,8 @@ from rxchain.llm.text import fresh_name, stored
 
 LEAST_BYTES = 400
 GRAM = 64
-STARTS = 128  # starts of strings in one block
-SORTED_TOGETHER = 1000  # more different blocks of one core are compared by hashes of their strings
+STARTS, FINER_STARTS = 128, 16  # starts of strings in one block
+SORTED_TOGETHER = 1000  # more different blocks of one core are compared by smaller blocks
 PIECE = 1 << 20
 BLOCK_ROWS = 50_000
 SPANS = "array<struct<start:int,end:int>>"
@@ -68,20 +68,23 @@ def _anchors(data: np.ndarray, least: int) -> np.ndarray:
     return (np.minimum(behind[:starts], ahead[width - 1 : width - 1 + starts]) & _POSITION).astype(np.int64)
 
 
+def _block(text: memoryview, core: int, starts: int, least: int) -> tuple[int, int, int, int, int]:
+    """The block whose core begins at ``core``, the last of its ``starts`` starts; a text may end sooner at either side."""
+    first, end = max(core - starts + 1, 0), min(core, len(text) - least)
+    return (first, end - first + 1, core - first, xxhash.xxh3_64_intdigest(text[core : core - starts + 1 + least]),
+            xxhash.xxh3_64_intdigest(text[first : end + least], 1))
+
+
 def text_blocks(text: bytes, least: int = LEAST_BYTES) -> Iterator[tuple[int, int, int, int, int]]:
     """(first start, number of starts, offset of the core, hash of the core, hash of all) for each block of a text."""
-    view, last = memoryview(text), len(text) - least
-    for piece in range(0, last + 1, PIECE):
+    view = memoryview(text)
+    for piece in range(0, len(text) - least + 1, PIECE):
         data = np.frombuffer(text, np.uint8)[piece : piece + PIECE + least - 1]
         anchors = _anchors(data, least)
         parts = (anchors - np.arange(len(anchors))) // STARTS
         new = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(parts, prepend=-1) != 0))
         for anchor, part in zip(anchors[new].tolist(), parts[new].tolist()):
-            core = piece + anchor - part * STARTS
-            first, end = max(core - STARTS + 1, 0), min(core, last)
-            yield (first, end - first + 1, core - first,
-                   xxhash.xxh3_64_intdigest(view[core : core - STARTS + 1 + least]),
-                   xxhash.xxh3_64_intdigest(view[first : end + least], 1))
+            yield _block(view, piece + anchor - part * STARTS, STARTS, least)
 
 
 def repeated_starts(offsets: list[int], texts: list[bytes], least: int = LEAST_BYTES) -> dict[int, tuple[int, int]]:
@@ -154,10 +157,18 @@ def _sort_blocks(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Data
     return _frames(_sorted_runs(frames, least), ["core", "whole", "a", "b"])
 
 
-def _hash_strings(frames: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    rows = ((row.core, row.whole, at, xxhash.xxh3_128_digest(row.text[at : at + least]))
-            for frame in frames for row in frame.itertuples(index=False) for at in range(len(row.text) - least + 1))
-    return _frames(rows, ["core", "whole", "a", "string"])
+def _smaller_blocks(frames: Iterator[pd.DataFrame], size: int, least: int) -> Iterator[pd.DataFrame]:
+    """Blocks of ``size`` starts that reach into the starts ``a`` to ``b`` of each row.
+
+    They are counted from the core, so that equal strings fall into like blocks.
+    """
+    rows = ((row.core, row.whole, first, first + starts - 1, inner, full)
+            for frame in frames for row in frame.itertuples(index=False)
+            for at in range(row.offset, row.a - 1, -size) if at - size < min(row.b, len(row.text) - least)
+            for first, starts, _, inner, full in [_block(memoryview(row.text), at, size, least)])
+    names = ["core", "whole", "a", "b", "inner", "full"]
+    return (frame.astype({"inner": "uint64", "full": "uint64"}).astype({"inner": "int64", "full": "int64"})
+            for frame in _frames(rows, names))
 
 
 def _merged(spans: pa.Array) -> pa.Array:
@@ -188,13 +199,28 @@ def _edge_runs(edges: DataFrame, texts: DataFrame, least: int) -> DataFrame:
 
     few = (cut.where("not many").repartition("core").sortWithinPartitions("core")
            .mapInPandas(lambda frames: _sort_blocks(frames, least), "core long, whole long, a int, b int"))
-    strings = cut.where("many").mapInPandas(lambda frames: _hash_strings(frames, least),
-                                            "core long, whole long, a int, string binary")
-    # A block stands for itself once, however often its text was read.
-    pairs = strings.groupBy("core", "string").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-    many = (strings.join(pairs.where("low < high").select("core", "string"), ["core", "string"])
-            .groupBy("core", "whole").agg(F.min("a").alias("a"), F.max("a").alias("b")))
-    return few.union(many)
+    return few.union(_runs_of_many(cut.where("many").select("core", "whole", "offset", "text"), least))
+
+
+def _runs_of_many(blocks: DataFrame, least: int) -> DataFrame:
+    """As :func:`_edge_runs`, for cores with too many different blocks to sort together.
+
+    Each block is cut into smaller ones. Those that another block has too are repeated,
+    those whose core no other has are not, and only the few others are cut into single strings.
+    """
+    found, rest = [], blocks.withColumns({"a": F.lit(0), "b": F.lit(STARTS - 1)})
+    for size in (FINER_STARTS, 1):
+        parts = stored(rest.mapInPandas(lambda frames, size=size: _smaller_blocks(frames, size, least),
+                                        "core long, whole long, a int, b int, inner long, full long"), "finer-blocks")
+        twice = lambda rows, *by: (rows.groupBy(*by).agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                                   .select(*by, (F.col("low") < F.col("high")).alias("again")))
+        # Stored, so that a core of very many blocks can be split in the join.
+        near = stored(twice(parts, "inner").where("again").drop("again"), "finer-cores")
+        parts = stored(parts.join(near, "inner"), "finer-blocks")
+        parts = parts.join(stored(twice(parts, "inner", "full"), "finer-cores"), ["inner", "full"])
+        found.append(parts.where("again").select("core", "whole", "a", "b"))
+        rest = blocks.join(parts.where("not again").select("core", "whole", "a", "b"), ["core", "whole"])
+    return found[0].union(found[1]).groupBy("core", "whole").agg(F.min("a").alias("a"), F.max("b").alias("b"))
 
 
 def find_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", least: int = LEAST_BYTES) -> DataFrame:
@@ -215,8 +241,9 @@ def find_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
                                      "doc_id long, mark long, first int, starts int, offset int, core long, whole long"),
                     "blocks")
     cores = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    shared = stored(blocks.join(cores.where("n > 1").select("core", (F.col("low") < F.col("high")).alias("differ")), "core"),
-                    "shared-blocks")
+    # Stored, so that a core of very many blocks can be split in the join.
+    cores = stored(cores.where("n > 1").select("core", (F.col("low") < F.col("high")).alias("differ")), "shared-cores")
+    shared = stored(blocks.join(cores, "core"), "shared-blocks")
 
     edges = shared.where("differ").drop("differ")
     twice = edges.groupBy("core", "whole").count().where("count > 1").select("core", "whole")
