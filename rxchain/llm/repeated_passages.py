@@ -14,7 +14,7 @@ core but differ around it stand at the edge of a passage: their suffixes are sor
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import groupby, islice
 
 import numpy as np
@@ -30,7 +30,8 @@ from rxchain.llm.text import fresh_name, stored
 
 LEAST_BYTES = 400
 GRAM = 64
-STARTS, FINER_STARTS = 128, 16  # starts of strings in one block
+STARTS = 128  # starts of strings in one block
+FINER_STARTS = 32, 8, 1
 SORTED_TOGETHER = 1000  # more different blocks of one core are compared by smaller blocks
 PIECE = 1 << 20
 BLOCK_ROWS = 50_000
@@ -209,7 +210,7 @@ def _runs_of_many(blocks: DataFrame, least: int) -> DataFrame:
     those whose core no other has are not, and only the few others are cut into single strings.
     """
     found, rest = [], blocks.withColumns({"a": F.lit(0), "b": F.lit(STARTS - 1)})
-    for size in (FINER_STARTS, 1):
+    for size in FINER_STARTS:
         parts = stored(rest.mapInPandas(lambda frames, size=size: _smaller_blocks(frames, size, least),
                                         "core long, whole long, a int, b int, inner long, full long"), "finer-blocks")
         twice = lambda rows, *by: (rows.groupBy(*by).agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
@@ -220,7 +221,7 @@ def _runs_of_many(blocks: DataFrame, least: int) -> DataFrame:
         parts = parts.join(stored(twice(parts, "inner", "full"), "finer-cores"), ["inner", "full"])
         found.append(parts.where("again").select("core", "whole", "a", "b"))
         rest = blocks.join(parts.where("not again").select("core", "whole", "a", "b"), ["core", "whole"])
-    return found[0].union(found[1]).groupBy("core", "whole").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    return reduce(DataFrame.union, found).groupBy("core", "whole").agg(F.min("a").alias("a"), F.max("b").alias("b"))
 
 
 def find_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", least: int = LEAST_BYTES) -> DataFrame:
