@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.llm import exact_duplicates as exact
-from rxchain.llm import contamination, language_id, language_model, mixing, quality, repeated_passages, secrets, warc
+from rxchain.llm import collocations, contamination, language_id, language_model, mixing, quality, repeated_passages, secrets, warc
 from rxchain.llm import near_duplicates as near
 from rxchain.llm.text import fold_part
 from rxchain.session import scratch_dir
@@ -102,3 +102,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two and three words that most belong together, per language."""
+    return collocations.find_collocations(_table(spark, base_dir, "documents"))
