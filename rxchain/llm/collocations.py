@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ from rxchain.llm.text import mixed, stored
 
 SHARDS = 2
 BITMAP_BITS = 1 << 26
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 4_000_000
 CACHED_WORDS = 500_000
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _BREAKS, bytes(range(97, 123)) + b"." * len(_BREAKS))
@@ -40,9 +41,6 @@ class _WordKeys(dict):
         self.seed = xxhash.xxh3_64_intdigest(lang.encode())
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self[b"."] = 0
         key = self[word] = xxhash.xxh3_64_intdigest(word, self.seed) or 1
         return key
 
@@ -52,26 +50,39 @@ def split_words(text: bytes) -> list[bytes]:
     return (text + b".").translate(_PLAIN).replace(b".", b" . ").split()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], spelled: bool) -> Iterator[tuple[np.ndarray, list[tuple[str, list[bytes]]]]]:
-    """Keys of the words of many texts in a row, and the words themselves if ``spelled``."""
+def _keys_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], dict[str, _WordKeys]]]:
+    """Each batch with the keys of the words of its texts, and the caches that hold all these words."""
     caches: dict[str, _WordKeys] = {}
-    keys, texts, size = [], [], 0
     for batch in batches:
+        if sum(map(len, caches.values())) > CACHED_WORDS:
+            caches.clear()
+        keys = []
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             words = split_words(text.as_py())
             if lang not in caches:
-                if len(caches) > 100:
-                    caches.clear()
                 caches[lang] = _WordKeys(lang)
-            keys.append(np.fromiter(map(caches[lang].__getitem__, words), np.uint64, len(words)))
-            size += len(words)
-            if spelled:
-                texts.append((lang, words))
-            if size > CHUNK_WORDS:
-                yield np.concatenate(keys).view(np.int64), texts
-                keys, texts, size = [], [], 0
-    if keys:
-        yield np.concatenate(keys).view(np.int64), texts
+            keys.append(np.fromiter(map(caches[lang].__getitem__, words), np.uint64, len(words)).view(np.int64))
+        yield batch, keys, caches
+
+
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, keys, _ in _keys_of_texts(batches):
+        ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
+        words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+        yield pa.RecordBatch.from_arrays([batch.column("shard"), words], ["shard", "words"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words of many texts in a row."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(pc.list_flatten(batch.column("words")).to_numpy(zero_copy_only=False))
+        size += len(parts[-1])
+        if size > CHUNK_WORDS:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if parts:
+        yield np.concatenate(parts)
 
 
 def _longer(words: np.ndarray, shorter: np.ndarray, length: int) -> np.ndarray:
@@ -87,27 +98,28 @@ def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(batches: Iterator[pa.RecordBatch], with_words: bool, now: dict[int, Broadcast],
+def _count(batches: Iterator[pa.RecordBatch], wanted: set[int], now: dict[int, Broadcast],
            before: dict[int, Broadcast], first: dict[int, Broadcast]) -> Iterator[pa.RecordBatch]:
     """(length, key, late, n) of the phrases that take part now and did not at the last visit to this shard.
 
     Phrases of length k take part if both phrases of k - 1 words are in ``now[k - 1]``. They are
     late if not among the first that did.
     """
-    for words, _ in _chunks(batches, False):
+    for words in _joined(batches):
         shorter = words
-        if with_words:
+        if 1 in wanted:
             yield _counts(1, words[words != 0], False)
-        for length in range(2, max(now, default=0) + 2):
+        for length in range(2, max(wanted) + 1):
             keys = _longer(words, shorter, length)
-            both = lambda bitmap: (hit := _in(bitmap.value, shorter))[:-1] & hit[1:]
-            if length - 1 in now and len(keys):
-                active = (keys != 0) & both(now[length - 1])
+            if length - 1 in now and length in wanted and len(keys):
+                at = np.flatnonzero(keys)
+                both = lambda bitmap: _in(bitmap.value, shorter[at]) & _in(bitmap.value, shorter[at + 1])
+                at = at[both(now[length - 1])]
                 if length - 1 in before:
-                    active &= ~both(before[length - 1])
+                    at = at[~both(before[length - 1])]
                 early = both(first[length - 1])
-                yield _counts(length, keys[active & early], False)
-                yield _counts(length, keys[active & ~early], True)
+                yield _counts(length, keys[at[early]], False)
+                yield _counts(length, keys[at[~early]], True)
             shorter = keys
 
 
@@ -119,28 +131,28 @@ def _counts(length: int, keys: np.ndarray, late: bool) -> pa.RecordBatch:
 
 def _spell(batches: Iterator[pa.RecordBatch], frequent: dict[int, Broadcast]) -> Iterator[pa.RecordBatch]:
     """(lang, length, phrase, n) of the phrases in ``frequent``, and of all words as length 0."""
-    for words, texts in _chunks(batches, True):
-        spelled = [word for _, text in texts for word in text]
-        ends = np.cumsum([len(text) for _, text in texts])
-        langs = [lang for lang, _ in texts]
+    for batch, keys, caches in _keys_of_texts(batches):
+        words = np.concatenate([np.zeros(0, np.int64), *keys])
+        spelled = {key: word for cache in caches.values() for word, key in cache.items()}
+        ends, langs = np.cumsum([len(k) for k in keys]), batch.column("lang")
         totals: dict[str, int] = {}
-        for lang, n in zip(langs, np.add.reduceat(words != 0, np.append(0, ends[:-1]), dtype=np.int64).tolist()):
-            totals[lang] = totals.get(lang, 0) + n
-        rows = [(list(totals), [0] * len(totals), [b""] * len(totals), list(totals.values()))]
+        for lang, own in zip(langs.to_pylist(), keys):
+            totals[lang] = totals.get(lang, 0) + int(np.count_nonzero(own))
+        yield _phrases(pa.array(totals.keys(), pa.string()), 0, [b""] * len(totals), list(totals.values()))
         shorter = words
-        for length in range(1, max(frequent, default=0) + 1):
-            keys = words if length == 1 else _longer(words, shorter, length)
-            shorter = keys
-            at = np.flatnonzero((keys != 0) & _in(frequent[length].value, keys)) if length in frequent and len(keys) else []
-            if len(at):
-                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                first = at[first]
-                rows.append(([langs[i] for i in np.searchsorted(ends, first, "right")], [length] * len(first),
-                             [b" ".join(spelled[i : i + length]) for i in first.tolist()], n))
-        for lang, length, phrase, n in rows:
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(length, pa.int8()),
-                                              pa.array(phrase, pa.binary()), pa.array(n, pa.int64())],
-                                             ["lang", "length", "phrase", "n"])
+        for length in sorted(frequent):
+            shorter = _longer(words, shorter, length) if length > 1 else words
+            at = np.flatnonzero(shorter)
+            at = at[_in(frequent[length].value, shorter[at])]
+            _, first, n = np.unique(shorter[at], return_index=True, return_counts=True)
+            first = at[first]
+            parts = [map(spelled.__getitem__, words[first + i].view(np.uint64).tolist()) for i in range(length)]
+            yield _phrases(langs.take(pa.array(np.searchsorted(ends, first, "right"))), length, list(map(b" ".join, zip(*parts))), n)
+
+
+def _phrases(lang: pa.Array, length: int, phrase: list[bytes], n: np.ndarray | list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(phrase), length, np.int8)), pa.array(phrase, pa.binary()),
+                                       pa.array(n, pa.int64())], ["lang", "length", "phrase", "n"])
 
 
 def _bitmap(keys: DataFrame) -> Broadcast:
@@ -159,7 +171,8 @@ def frequent_phrases(texts: DataFrame, least: int, max_words: int) -> DataFrame:
 
     ``texts`` has lang and text (binary). Length 0 holds the number of all words of a language.
     """
-    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")
+    words = stored(texts.withColumn("shard", shard).mapInArrow(_word_keys, "shard int, words array<long>"), "word-keys", ["shard"])
     active: dict[int, list[Broadcast | None]] = {length: [] for length in range(1, max_words + 1)}  # after each scan
     totals: dict[int, DataFrame] = {}
     for scan in range(SHARDS * max_words):
@@ -167,13 +180,13 @@ def frequent_phrases(texts: DataFrame, least: int, max_words: int) -> DataFrame:
                            if k < max_words and len(seen) >= back and seen[-back] is not None}
         now, before = at(1), at(1 + SHARDS)
         first = {k: next(bitmap for bitmap in active[k] if bitmap is not None) for k in now}
-        counted = texts.where(shard == scan % SHARDS).mapInArrow(
-            lambda batches, now=now, before=before, first=first, words=scan < SHARDS: _count(batches, words, now, before, first),
+        wanted = {length for length in active if length - 1 <= scan < length * SHARDS}
+        counted = words.where(F.col("shard") == scan % SHARDS).select("words").mapInArrow(
+            lambda batches, wanted=wanted, now=now, before=before, first=first: _count(batches, wanted, now, before, first),
             "length byte, key long, late boolean, n long")
         counts = stored(counted.groupBy("length", "key", "late").agg(F.sum("n").alias("n")), "phrase-counts")
         for length in active:
-            lengths_done = scan // SHARDS
-            if length <= lengths_done or scan < length - 1:
+            if length not in wanted:
                 active[length].append(active[length][-1] if active[length] else None)
                 continue
             new = counts.where(F.col("length") == length).drop("length")

@@ -22,14 +22,14 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
+def stored(df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
+    """``df`` written once to the shared scratch folder, a folder for each value of ``by``, and read back.
 
     Later steps then see the same rows however often they, or a lost executor's
     tasks, read them.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
