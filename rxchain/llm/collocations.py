@@ -23,53 +23,62 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxchain.llm.text import mixed, stored
+from rxchain.llm.text import mixed, stored, substring_hashes
 
 SHARDS = 2
 BITMAP_BITS = 1 << 26
 CHUNK_WORDS = 4_000_000
-CACHED_WORDS = 500_000
+SLICE_BYTES, JOINED_TEXTS = 1 << 20, 256
+_BLANK, _BREAK = b" ."
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
-_PLAIN = bytes.maketrans(bytes(range(65, 91)) + _BREAKS, bytes(range(97, 123)) + b"." * len(_BREAKS))
+_PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _BREAKS, bytes(range(97, 123)) + b" " + b"." * len(_BREAKS))
 
 
-class _WordKeys(dict):
-    """64-bit hashes of the words of one language; 0 for the break between pieces."""
+def _slice_keys(data: bytes, at: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    text = np.frombuffer(data, np.uint8, end - at, at)
+    edges = np.flatnonzero(np.diff(((text != _BLANK) & (text != _BREAK)).view(np.int8), prepend=0, append=0))
+    starts, ends = edges[::2], edges[1::2]
+    breaks = np.cumsum(text == _BREAK, dtype=np.int32)[np.append(starts, len(text) - 1)]
+    place = np.arange(len(starts) + 1) + np.cumsum(np.diff(breaks, prepend=0) > 0)
+    keys, first, last = np.zeros((3, place[-1]), np.int64)
+    keys[place[:-1]] = np.maximum(substring_hashes(text, starts, ends), 1).view(np.int64)
+    first[place[:-1]], last[place[:-1]] = starts + at, ends + at
+    return keys, first, last
 
-    def __init__(self, lang: str):
-        super().__init__({b".": 0})
-        self.seed = xxhash.xxh3_64_intdigest(lang.encode())
 
-    def __missing__(self, word: bytes) -> int:
-        key = self[word] = xxhash.xxh3_64_intdigest(word, self.seed) or 1
-        return key
+def word_keys(data: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of ``data``, with 0 for a break between pieces, and where each begins and ends.
 
-
-def split_words(text: bytes) -> list[bytes]:
-    """Words with A-Z in lower case; b"." stands between pieces and at the end."""
-    return (text + b".").translate(_PLAIN).replace(b".", b" . ").split()
-
-
-def _keys_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], dict[str, _WordKeys]]]:
-    """Each batch with the keys of the words of its texts, and the caches that hold all these words."""
-    caches: dict[str, _WordKeys] = {}
-    for batch in batches:
-        if sum(map(len, caches.values())) > CACHED_WORDS:
-            caches.clear()
-        keys = []
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            words = split_words(text.as_py())
-            if lang not in caches:
-                caches[lang] = _WordKeys(lang)
-            keys.append(np.fromiter(map(caches[lang].__getitem__, words), np.uint64, len(words)).view(np.int64))
-        yield batch, keys, caches
+    In ``data``, A-Z are in lower case, all breaks are "." and all blanks " ", and the last byte is a break.
+    """
+    at, parts = 0, []
+    while at < len(data):
+        ends = (data.find(sign, at + SLICE_BYTES) + 1 for sign in (b" ", b"."))
+        end = min((end for end in ends if end), default=len(data))
+        parts.append(_slice_keys(data, at, end))
+        at = end
+    keys, first, last = map(np.concatenate, zip(*parts))
+    seed = np.full(len(keys), xxhash.xxh3_64_intdigest(lang.encode()), np.uint64)
+    return np.where(keys != 0, mixed(seed, keys), 0), first, last
+
+
+def _texts_in_a_row(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Language and text, ready for :func:`word_keys`; short texts of one language are joined."""
+    waiting: dict[str, list[bytes]] = {}
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+        parts = waiting.setdefault(lang, [])
+        parts.append(text.as_py() + b".")
+        if len(parts) == JOINED_TEXTS or len(parts[-1]) > SLICE_BYTES:
+            yield lang, b"".join(waiting.pop(lang)).translate(_PLAIN)
+    yield from ((lang, b"".join(parts).translate(_PLAIN)) for lang, parts in waiting.items())
 
 
 def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, keys, _ in _keys_of_texts(batches):
-        ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
-        words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-        yield pa.RecordBatch.from_arrays([batch.column("shard"), words], ["shard", "words"])
+    for batch in batches:
+        for lang, text in _texts_in_a_row(batch):
+            words = word_keys(text, lang)[0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words))], ["words"])
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -131,27 +140,30 @@ def _counts(length: int, keys: np.ndarray, late: bool) -> pa.RecordBatch:
 
 def _spell(batches: Iterator[pa.RecordBatch], frequent: dict[int, Broadcast]) -> Iterator[pa.RecordBatch]:
     """(lang, length, phrase, n) of the phrases in ``frequent``, and of all words as length 0."""
-    for batch, keys, caches in _keys_of_texts(batches):
-        words = np.concatenate([np.zeros(0, np.int64), *keys])
-        spelled = {key: word for cache in caches.values() for word, key in cache.items()}
-        ends, langs = np.cumsum([len(k) for k in keys]), batch.column("lang")
-        totals: dict[str, int] = {}
-        for lang, own in zip(langs.to_pylist(), keys):
-            totals[lang] = totals.get(lang, 0) + int(np.count_nonzero(own))
-        yield _phrases(pa.array(totals.keys(), pa.string()), 0, [b""] * len(totals), list(totals.values()))
-        shorter = words
-        for length in sorted(frequent):
-            shorter = _longer(words, shorter, length) if length > 1 else words
-            at = np.flatnonzero(shorter)
-            at = at[_in(frequent[length].value, shorter[at])]
-            _, first, n = np.unique(shorter[at], return_index=True, return_counts=True)
-            first = at[first]
-            parts = [map(spelled.__getitem__, words[first + i].view(np.uint64).tolist()) for i in range(length)]
-            yield _phrases(langs.take(pa.array(np.searchsorted(ends, first, "right"))), length, list(map(b" ".join, zip(*parts))), n)
-
-
-def _phrases(lang: pa.Array, length: int, phrase: list[bytes], n: np.ndarray | list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(phrase), length, np.int8)), pa.array(phrase, pa.binary()),
+    for batch in batches:
+        seen: dict[tuple[str, int], list[tuple]] = {}
+        for lang, text in _texts_in_a_row(batch):
+            words, begin, end = word_keys(text, lang)
+            seen.setdefault((lang, 0), []).append((np.zeros(1, np.int64), [b""], np.array([np.count_nonzero(words)])))
+            shorter = words
+            for length in sorted(frequent):
+                shorter = _longer(words, shorter, length) if length > 1 else words
+                at = np.flatnonzero(shorter)
+                at = at[_in(frequent[length].value, shorter[at])]
+                keys, first, n = np.unique(shorter[at], return_index=True, return_counts=True)
+                first = at[first]
+                spans = zip(begin[first].tolist(), end[first + length - 1].tolist())
+                seen.setdefault((lang, length), []).append((keys, [text[a:b] for a, b in spans], n))
+        for (lang, length), parts in seen.items():
+            keys, n = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+            _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+            phrases = [phrase for p in parts for phrase in p[1]]
+            yield _phrases(lang, length, [b" ".join(phrases[i].split()) for i in first.tolist()],
+                           np.bincount(same, n, len(first)).astype(np.int64))
+
+
+def _phrases(lang: str, length: int, phrase: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), pa.array(np.full(len(phrase), length, np.int8)), pa.array(phrase, pa.binary()),
                                        pa.array(n, pa.int64())], ["lang", "length", "phrase", "n"])
 
 
@@ -171,8 +183,8 @@ def frequent_phrases(texts: DataFrame, least: int, max_words: int) -> DataFrame:
 
     ``texts`` has lang and text (binary). Length 0 holds the number of all words of a language.
     """
-    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")
-    words = stored(texts.withColumn("shard", shard).mapInArrow(_word_keys, "shard int, words array<long>"), "word-keys", ["shard"])
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
+    words = [stored(texts.where(shard == n).mapInArrow(_word_keys, "words array<long>"), "word-keys") for n in range(SHARDS)]
     active: dict[int, list[Broadcast | None]] = {length: [] for length in range(1, max_words + 1)}  # after each scan
     totals: dict[int, DataFrame] = {}
     for scan in range(SHARDS * max_words):
@@ -181,7 +193,7 @@ def frequent_phrases(texts: DataFrame, least: int, max_words: int) -> DataFrame:
         now, before = at(1), at(1 + SHARDS)
         first = {k: next(bitmap for bitmap in active[k] if bitmap is not None) for k in now}
         wanted = {length for length in active if length - 1 <= scan < length * SHARDS}
-        counted = words.where(F.col("shard") == scan % SHARDS).select("words").mapInArrow(
+        counted = words[scan % SHARDS].mapInArrow(
             lambda batches, wanted=wanted, now=now, before=before, first=first: _count(batches, wanted, now, before, first),
             "length byte, key long, late boolean, n long")
         counts = stored(counted.groupBy("length", "key", "late").agg(F.sum("n").alias("n")), "phrase-counts")

@@ -14,7 +14,7 @@ core but differ around it stand at the edge of a passage: their suffixes are sor
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import reduce
 from itertools import groupby, islice
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxchain.llm.suffixes import deep_shallow_order
-from rxchain.llm.text import fresh_name, stored
+from rxchain.llm.text import fresh_name, stored, substring_hashes
 
 LEAST_BYTES = 400
 GRAM = 64
@@ -37,25 +37,11 @@ PIECE = 1 << 20
 BLOCK_ROWS = 50_000
 SPANS = "array<struct<start:int,end:int>>"
 _POSITION = np.uint64(2 * PIECE - 1)
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
-
-
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base, and of its inverse, modulo 2**64."""
-    out = np.full((2, size + 1), 1, np.uint64)
-    out[0, 1:], out[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
-    return tuple(np.cumprod(out, axis=1, dtype=np.uint64))
 
 
 def _anchors(data: np.ndarray, least: int) -> np.ndarray:
     """For each string of ``least`` bytes, the position of its n-gram with the smallest hash, the first if equal."""
-    rising, falling = _powers(2 * PIECE)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * rising[: len(data)])])
-    grams = (total[GRAM:] - total[:-GRAM]) * falling[: len(total) - GRAM]
-    grams ^= grams >> np.uint64(31)
-    grams *= np.uint64(_BASE)
+    grams = substring_hashes(data, slice(None, -GRAM), slice(GRAM, None))
     grams = grams & ~_POSITION | np.arange(len(grams), dtype=np.uint64)
 
     # Smallest value of each run of ``width``: the end of one stretch and the beginning of the next.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from rxchain.session import scratch_dir
 WHITESPACE = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
@@ -22,14 +25,14 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
-    """``df`` written once to the shared scratch folder, a folder for each value of ``by``, and read back.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back.
 
     Later steps then see the same rows however often they, or a lost executor's
     tasks, read them.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path, partitionBy=by)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -84,6 +87,24 @@ def byte_trigrams(text: str, size: int) -> np.ndarray:
     return gram * np.uint32(2654435761) >> np.uint32(33 - size.bit_length())
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    out = np.full((2, size + 1), 1, np.uint64)
+    out[0, 1:], out[1, 1:] = _MIX, pow(int(_MIX), -1, 2**64)
+    return tuple(np.cumprod(out, axis=1, dtype=np.uint64))
+
+
+def substring_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for many parts of one byte string, from running totals."""
+    rising, falling = _powers(1 << max(len(data), 1 << 20).bit_length())
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * rising[: len(data)])])
+    out = total[ends] - total[starts]
+    out *= falling[: len(total)][starts]
+    out ^= out >> np.uint64(31)
+    out *= _MIX
+    return out
+
+
 def shingle_hashes(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit hashes of all ``width``-word shingles of a text, in order.
 
