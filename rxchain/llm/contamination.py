@@ -32,7 +32,8 @@ class ItemIndex:
 
     ids: list[int]
     sets: list[np.ndarray]
-    classes: dict[int, tuple[np.ndarray, np.ndarray]]  # window half -> minima, item numbers
+    # window half -> minima, item numbers, and whether any minimum ends in some bits
+    classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def index_items(rows: list[tuple[int, str]]) -> ItemIndex:
@@ -46,7 +47,9 @@ def index_items(rows: list[tuple[int, str]]) -> ItemIndex:
     for half, members in by_size.items():
         minima = np.concatenate([_minima(found[n][1]) for n in members])
         order = np.argsort(minima)
-        classes[half] = minima[order], np.repeat(members, HASHES)[order]
+        known = np.zeros(1 << min(22, (16 * len(minima)).bit_length()), bool)
+        known[minima & np.uint64(len(known) - 1)] = True
+        classes[half] = minima[order], np.repeat(members, HASHES)[order], known
     return ItemIndex([i for i, _ in found], [s for _, s in found], classes)
 
 
@@ -56,20 +59,21 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 def _candidates(shingles: np.ndarray, index: ItemIndex) -> set[int]:
     """Items that share a minimum with some window of the shingles, which are in text order."""
-    blocks: dict[int, list[np.ndarray]] = {half: [] for half in index.classes}
-    stride = max(1024, *index.classes) if index.classes else 1024
-    for at in range(0, len(shingles), stride):
-        hashed = np.multiply.outer(shingles[at : at + stride], _FACTORS) + _OFFSETS
-        for half, minima in blocks.items():
-            minima.append(np.minimum.reduceat(hashed, np.arange(0, len(hashed), half), axis=0))
+    if not index.classes:
+        return set()
+    # Class sizes are powers of two, so minima of longer stretches are minima of those of the shortest.
+    short = min(index.classes)
+    stride = max(1024, short)
+    parts = [np.minimum.reduceat(hashed, np.arange(0, len(hashed), short), axis=0)
+             for hashed in (np.multiply.outer(shingles[at : at + stride], _FACTORS) + _OFFSETS
+                            for at in range(0, len(shingles), stride))]
+    shortest = np.concatenate([np.zeros((0, HASHES), np.uint64), *parts])
     out: set[int] = set()
-    for half, parts in blocks.items():
-        if not parts:
-            continue
-        least = np.concatenate(parts)
+    for half in index.classes if len(shortest) else ():
+        least = np.minimum.reduceat(shortest, np.arange(0, len(shortest), half // short), axis=0)
         windows = np.minimum(least[:-1], least[1:]) if len(least) > 1 else least
-        values, items = index.classes[half]
-        seen = np.unique(windows)
+        values, items, known = index.classes[half]
+        seen = np.unique(windows[known[windows & np.uint64(len(known) - 1)]])
         first, last = np.searchsorted(values, seen), np.searchsorted(values, seen, "right")
         for a, b in zip(first[last > first], last[last > first]):
             out.update(items[a:b].tolist())
