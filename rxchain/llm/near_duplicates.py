@@ -119,7 +119,7 @@ def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the texts marked ``first`` and all others of a block, where labels differ.
+    """A link from each text marked ``first`` to each other label of a block that has a similar text.
 
     Shingles are numbered once; each text of the first kind is then a row of flags,
     and its overlap with every other text is a sum over that text's numbers.
@@ -135,13 +135,14 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
         flags[own] = True
         shared = np.add.reduceat(flags[numbers], starts, dtype=np.int64)
         flags[own] = False
-        near = (100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (label != label[i])
-        out += [(node[i], other) for other in node[near]]
+        near = np.flatnonzero((100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (label != label[i]))
+        _, first = np.unique(label[near], return_index=True)
+        out += [(node[i], other) for other in node[near[first]]]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
 def _remaining_links(now: DataFrame, texts: DataFrame) -> DataFrame:
-    """All links between components that share an open bucket.
+    """Links between all components that share an open bucket and have similar texts there.
 
     Buckets with common members form a cluster. All members outside its largest
     component are compared with the whole cluster, in blocks of bounded size, so
@@ -166,6 +167,17 @@ def _remaining_links(now: DataFrame, texts: DataFrame) -> DataFrame:
             .groupBy("cluster", "i", "j").applyInPandas(_compare_block, "a long, b long"))
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (centre a, text b) with the same components.
+
+    A text keeps the link to its smallest centre, and its other centres are linked to that
+    one, which many texts have in common.
+    """
+    texts = stored(links.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("centres")), "near-texts")
+    centres = texts.where("size(centres) > 1").select("a", F.explode("centres").alias("b")).where("a != b").distinct()
+    return texts.select("a", "b").union(centres)
+
+
 def _connect(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Components over ``members`` (bucket, node), as (node, label).
 
@@ -177,7 +189,8 @@ def _connect(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     pairs = stored(members.join(heads, "bucket").where("node != c.node")
                    .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
     links = stored(_links(pairs, sketches, texts), "near-links")
-    labels = components(links)
+    joined = _thinned(links)
+    labels = components(joined)
 
     now = _open(members, labels)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
@@ -185,11 +198,11 @@ def _connect(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
     heads = ranked.groupBy("bucket").agg(F.max(F.struct("count", "node", "label")).alias("c"))
     again = (now.join(heads, "bucket").where("label != c.label")
              .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    links = links.union(stored(_links(stored(again, "pairs"), sketches, texts), "near-links"))
-    labels = components(links)
+    joined = joined.union(_thinned(_links(stored(again, "pairs"), sketches, texts)))
+    labels = components(joined)
 
     rest = stored(_remaining_links(_open(members, labels), texts), "near-links")
-    return labels if rest.isEmpty() else components(links.union(rest))
+    return labels if rest.isEmpty() else components(joined.union(rest))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

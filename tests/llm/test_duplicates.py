@@ -6,6 +6,7 @@ import numpy as np
 
 from rxchain.llm import exact_duplicates as exact
 from rxchain.llm import near_duplicates as near
+from rxchain.llm.graph import components
 from rxchain.llm.text import shingle_hashes
 
 
@@ -68,13 +69,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in near.near_duplicates(docs).collect()} == _groups(texts)
 
 
-def test_block_comparison_finds_links_between_labels():
+def test_block_comparison_finds_a_link_to_each_other_label():
     import pandas as pd
 
     words = [f"w{i}" for i in range(50)]
-    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[:-2]), "something else entirely with six words"]
-    rows = pd.DataFrame({"node": [1, 2, 3, 4], "label": [1, 2, 1, 4], "first": [False, True, False, False], "text": texts})
-    assert sorted(map(tuple, near._compare_block(rows).to_numpy())) == [(2, 1), (2, 3)]
+    texts = [" ".join(words[: 50 - n]) for n in range(4)] + ["something else entirely with six words"]
+    rows = pd.DataFrame({"node": [1, 2, 3, 4, 5], "label": [1, 2, 1, 4, 5], "first": [False, True, False, False, False],
+                         "text": texts})
+    labels = dict(zip(rows["node"], rows["label"]))
+    links = near._compare_block(rows).to_numpy().tolist()
+    assert [a for a, _ in links] == [2, 2] and sorted(labels[b] for _, b in links) == [1, 4]
+
+
+def test_thinned_links_keep_components_and_grow_with_the_texts(spark):
+    links = [(centre, text) for text in range(100, 1100) for centre in range(text % 7, 30)]
+    thin = near._thinned(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(links) > 25_000 and len(thin) < 1000 + 30 * 7
+    assert {text for _, text in thin} | {centre for centre, _ in thin} == set(range(30)) | set(range(100, 1100))
+    assert {r.label for r in components(spark.createDataFrame(thin)).collect()} == {0}
 
 
 def test_likely_similarity_is_close_to_the_truth():
