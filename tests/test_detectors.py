@@ -1,5 +1,7 @@
 """Metrics, neighbours and detectors against brute force and planted outliers."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from rxchain.operators import datasets as D
 from rxchain.operators import metrics as M
 from rxchain.operators.detectors.forest import fit_isolation_forest
-from rxchain.operators.detectors.neighbors import approx_knn_join, knn_join, lof_from_neighbors
+from rxchain.operators.detectors.neighbors import (approx_knn_join, deal_into_blocks, knn_join, lof_from_neighbors,
+                                                   search_blocks)
 from rxchain.operators.detectors.svm import fit_one_class_svm
 
 EXAMPLE = [(0.9, 1), (0.8, 1), (0.8, 0), (0.3, 0), (0.1, 1)]
@@ -95,6 +98,30 @@ def test_knn_join_equals_brute_force(cloud):
         assert r["distance"] == pytest.approx(d[r["row_id"], r["neighbor_id"]])
 
 
+def test_knn_join_of_clusters_is_exact_and_compares_few_pairs(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(150, 5)) + 40 * rng.normal(size=5) for _ in range(12)])
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "row_id long, x array<double>")
+    k = 6
+    _, order = _brute_knn(x, k)
+    got = knn_join(df, df, k, by=(), exclude_self=True, block_rows=50).collect()
+    assert {(r.row_id, r.rank): r.neighbor_id for r in got} == {(i, n + 1): j for i in range(len(x)) for n, j in enumerate(order[i])}
+
+    rows = df.withColumnsRenamed({"row_id": "_id", "x": "_x"})
+    dealt, groups = deal_into_blocks(rows, [], 50)
+    asked = search_blocks(rows, groups, [], lambda blocks, points: blocks.may_hold_neighbours(points, k + 1))
+    compared = asked.join(dealt.groupBy("_block").count(), "_block").agg(F.sum("count")).first()[0]
+    assert compared < 0.3 * len(x) ** 2
+
+
+def test_knn_join_between_tables_of_differing_groups(spark):
+    schema = "row_id long, dataset string, x array<double>"
+    reference = spark.createDataFrame([(i, "a", [float(i)]) for i in range(5)] + [(9, "b", [0.0])], schema)
+    query = spark.createDataFrame([(1, "a", [3.2]), (2, "b", [1.0]), (3, "none", [0.0])], schema)
+    got = {(r.row_id, r.rank): r.neighbor_id for r in knn_join(query, reference, 2, block_rows=2).collect()}
+    assert got == {(1, 1): 3, (1, 2): 4, (2, 1): 9}
+
+
 def test_lof_equals_brute_force(cloud):
     x, df = cloud
     k = 7
@@ -139,10 +166,10 @@ def test_approx_neighbours_find_most_true_neighbours(cloud):
     x, df = cloud
     k = 5
     _, order = _brute_knn(x, k)
-    got = approx_knn_join(df, k, projections=6, width=15).collect()
+    got = approx_knn_join(df, k, block_rows=20).collect()
     truth = {(i, int(j)) for i in range(len(x)) for j in order[i]}
     found = {(r["row_id"], r["neighbor_id"]) for r in got}
-    assert len(found & truth) / len(truth) > 0.6
+    assert len(found & truth) / len(truth) > 0.9
 
 
 def test_isolation_forest_scores_datasets_of_different_widths(spark):
@@ -162,11 +189,11 @@ def test_approx_neighbours_work_for_narrower_datasets(spark):
     rows = [(i, "narrow", [float(v) for v in r]) for i, r in enumerate(narrow)]
     rows += [(100 + i, "wide", [float(v) for v in r]) for i, r in enumerate(wide)]
     df = spark.createDataFrame(rows, "row_id long, dataset string, x array<double>")
-    got = approx_knn_join(df, 4, projections=6, width=12).where("dataset = 'narrow'").collect()
+    got = approx_knn_join(df, 4, block_rows=20).where("dataset = 'narrow'").collect()
     _, order = _brute_knn(narrow, 4)
     truth = {(i, int(j)) for i in range(80) for j in order[i]}
     found = {(r["row_id"], r["neighbor_id"]) for r in got}
-    assert len(found & truth) / len(truth) > 0.6
+    assert len(found & truth) / len(truth) > 0.9
 
 
 def test_forest_beats_chance_on_every_sample_dataset(spark, small_dir):
@@ -191,3 +218,59 @@ def test_matrices_of_either_layout_become_observations(spark):
     for wrong in (labels.where("dataset = 'tall'"), labels.where("observation < 3")):
         with pytest.raises(ValueError, match="observations"):
             matrices_to_observations(cells, wrong)
+
+
+def test_approximate_neighbours_on_larger_datasets(spark, data_root):
+    from rxchain.plans import detectors as det
+
+    rows = det.samples(spark, os.path.join(data_root, "sf0.1"))
+    pairs = ["dataset", "row_id", "neighbor_id"]
+    exact = knn_join(rows, rows, 35, exclude_self=True).select(*pairs, F.lit(1).alias("true"))
+    found = approx_knn_join(rows, 35).select(*pairs, F.lit(1).alias("found"))
+    recall = exact.join(found, pairs, "left").groupBy("dataset").agg((F.count("found") / F.count("true")).alias("recall"))
+    shares = {r.dataset: r.recall for r in recall.collect()}
+    assert shares and min(shares.values()) >= 0.9, shares
+
+
+def test_trees_over_few_rows_draw_different_samples(spark):
+    from rxchain.operators.detectors.forest import _samples
+
+    rows = spark.range(512).select(F.col("id").cast("string").alias("_key"), F.array(F.col("id").cast("double")).alias("_x"))
+    drawn = _samples(rows, {(): 512}, [], 60, 256, seed=1).groupBy("tree").agg(
+        F.sort_array(F.collect_set(F.col("_x")[0])).alias("rows"), F.count(F.lit(1)).alias("n")).collect()
+    assert [r.n for r in drawn] == [256] * 60
+    assert len({tuple(r.rows) for r in drawn}) == 60
+    picked = np.bincount([int(x) for r in drawn for x in r.rows], minlength=512)
+    assert picked.min() > 10 and picked.max() < 50  # 30 on average
+
+
+def test_lowest_share_is_exact_in_one_pass(spark):
+    from rxchain.operators.detectors.svm import _lowest_share
+
+    x = np.random.default_rng(5).normal(size=(400, 3))
+    phi = spark.createDataFrame([([float(v) for v in row],) for row in x], "_phi array<double>")
+    w, share = np.array([1.0, 0.5, -0.2]), 30
+    scores = x @ w
+    lowest = x[np.argsort(scores)[:share]].mean(axis=0)
+    around = np.sort(scores)[share - 1 : share + 1].mean()
+    ranges = np.linspace(around - 1e-9, around + 1e-9, 64)
+    (mean, low, high), = _lowest_share(phi, {(): w}, {(): ranges}, {(): share / 400}, {(): 400}, []).values()
+    assert mean == pytest.approx(lowest) and low - 2e-9 <= around <= high + 2e-9
+
+
+def test_one_class_svm_separates_every_sample_dataset(spark, data_root):
+    from rxchain.plans import detectors as det
+
+    base = os.path.join(data_root, "sf0.1")
+    scores = det.one_class_svm_scores(spark, base).withColumnRenamed("anomaly_score", "score")
+    aucs = {r.dataset: r.roc_auc for r in M.roc_auc(scores.join(det.normalize_labels(spark, base), ["row_id", "dataset"])).collect()}
+    assert aucs and min(aucs.values()) > 0.95, aucs
+
+
+def test_detector_comparison_of_all_datasets(spark, small_dir):
+    from rxchain.plans import detectors as det
+
+    rows = det.compare_detectors(spark, small_dir).collect()
+    datasets = {r.dataset for r in det.samples(spark, small_dir).select("dataset").distinct().collect()}
+    assert {(r.dataset, r.model) for r in rows} == {(d, m) for d in datasets for m in det.MODELS}
+    assert all(r.roc_auc > 0.5 and 0 <= r.precision_at_k <= 1 and 0.001 <= r.contamination_used <= 0.5 for r in rows)
