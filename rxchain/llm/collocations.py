@@ -28,7 +28,8 @@ from rxchain.llm.text import mixed, stored, substring_hashes
 SHARDS = 2
 BITMAP_BITS = 1 << 26
 CHUNK_WORDS = 4_000_000
-SLICE_BYTES, JOINED_TEXTS = 1 << 20, 256
+SLICE_BYTES, JOINED_TEXTS = 1 << 20, 1024
+SPELLED_ROWS = 100_000
 _BLANK, _BREAK = b" ."
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _BREAKS, bytes(range(97, 123)) + b" " + b"." * len(_BREAKS))
@@ -141,10 +142,12 @@ def _counts(length: int, keys: np.ndarray, late: bool) -> pa.RecordBatch:
 def _spell(batches: Iterator[pa.RecordBatch], frequent: dict[int, Broadcast]) -> Iterator[pa.RecordBatch]:
     """(lang, length, phrase, n) of the phrases in ``frequent``, and of all words as length 0."""
     for batch in batches:
-        seen: dict[tuple[str, int], list[tuple]] = {}
+        texts: list[bytes] = []
+        totals: dict[str, int] = {}
+        seen: dict[tuple[str, int], list[tuple]] = {}  # keys, with rows of text, begin, end and n
         for lang, text in _texts_in_a_row(batch):
             words, begin, end = word_keys(text, lang)
-            seen.setdefault((lang, 0), []).append((np.zeros(1, np.int64), [b""], np.array([np.count_nonzero(words)])))
+            totals[lang] = totals.get(lang, 0) + int(np.count_nonzero(words))
             shorter = words
             for length in sorted(frequent):
                 shorter = _longer(words, shorter, length) if length > 1 else words
@@ -152,14 +155,20 @@ def _spell(batches: Iterator[pa.RecordBatch], frequent: dict[int, Broadcast]) ->
                 at = at[_in(frequent[length].value, shorter[at])]
                 keys, first, n = np.unique(shorter[at], return_index=True, return_counts=True)
                 first = at[first]
-                spans = zip(begin[first].tolist(), end[first + length - 1].tolist())
-                seen.setdefault((lang, length), []).append((keys, [text[a:b] for a, b in spans], n))
-        for (lang, length), parts in seen.items():
-            keys, n = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+                places = np.stack([np.full(len(first), len(texts)), begin[first], end[first + length - 1], n], axis=1)
+                seen.setdefault((lang, length), []).append((keys, places.astype(np.int32)))
+            texts.append(text)
+        for lang, n in totals.items():
+            yield _phrases(lang, 0, [b""], np.array([n]))
+        while seen:
+            (lang, length), parts = seen.popitem()
+            keys, places = map(np.concatenate, zip(*parts))
             _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-            phrases = [phrase for p in parts for phrase in p[1]]
-            yield _phrases(lang, length, [b" ".join(phrases[i].split()) for i in first.tolist()],
-                           np.bincount(same, n, len(first)).astype(np.int64))
+            n = np.bincount(same, places[:, 3], len(first)).astype(np.int64)
+            for at in range(0, len(first), SPELLED_ROWS):
+                part = slice(at, at + SPELLED_ROWS)
+                spelled = [b" ".join(texts[t][a:b].split()) for t, a, b, _ in places[first[part]].tolist()]
+                yield _phrases(lang, length, spelled, n[part])
 
 
 def _phrases(lang: str, length: int, phrase: list[bytes], n: np.ndarray) -> pa.RecordBatch:
