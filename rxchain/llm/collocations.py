@@ -29,7 +29,7 @@ SHARDS = 2
 BITMAP_BITS = 1 << 26
 CHUNK_WORDS = 4_000_000
 SLICE_BYTES, JOINED_TEXTS = 1 << 20, 1024
-SPELLED_ROWS = 100_000
+SPELLED_TEXTS, SPELLED_ROWS = 5000, 50_000
 _BLANK, _BREAK = b" ."
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _BREAKS, bytes(range(97, 123)) + b" " + b"." * len(_BREAKS))
@@ -141,7 +141,7 @@ def _counts(length: int, keys: np.ndarray, late: bool) -> pa.RecordBatch:
 
 def _spell(batches: Iterator[pa.RecordBatch], frequent: dict[int, Broadcast]) -> Iterator[pa.RecordBatch]:
     """(lang, length, phrase, n) of the phrases in ``frequent``, and of all words as length 0."""
-    for batch in batches:
+    for batch in (whole.slice(at, SPELLED_TEXTS) for whole in batches for at in range(0, whole.num_rows, SPELLED_TEXTS)):
         texts: list[bytes] = []
         totals: dict[str, int] = {}
         seen: dict[tuple[str, int], list[tuple]] = {}  # keys, with rows of text, begin, end and n
