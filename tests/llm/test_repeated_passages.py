@@ -75,3 +75,17 @@ def test_repeats_on_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and rows[0].asDict().keys() == {*odd_docs.columns, "repeats"} - {"leaks"}
     assert all(r.repeats for r in rows if r.doc_id == 9)  # equal rows repeat each other
     assert find_repeats(no_docs).count() == 0
+
+
+def test_a_place_reached_from_two_anchors_is_no_repeat(spark):
+    text = _random_text(random.Random(5), 1_200_000).encode()
+    firsts = [block[:3] for block in text_blocks(text)]
+    assert len(set(firsts)) == len(firsts)
+    _check(spark, [text[:200_000].decode("utf-8", "ignore")])
+
+
+def test_smaller_blocks_keep_apart_places_and_keep_partners(spark, monkeypatch):
+    monkeypatch.setattr("rxchain.llm.repeated_passages.SORTED_TOGETHER", 1)
+    draw = random.Random(6)
+    passages = [_random_text(draw, 390) for _ in range(60)]  # just over 400 bytes
+    _check(spark, [_random_text(draw, 90) + p + _random_text(draw, 90) for p in passages for _ in range(3)])
