@@ -139,7 +139,7 @@ def qty_rolling_features(df: DataFrame, max_series_rows: int | None = DEFAULT_MA
                          chunk_rows: int = DEFAULT_CHUNK_ROWS, largest: int | None = None) -> DataFrame:
     """Rolling quantity mean, deviation, 0.995 quantile, z-score and spike flag."""
     out = rolling_columns(df, QTY_SERIES, QTY_ORDER, qty_window_columns(), 29,
-                          max_series_rows, chunk_rows, largest)
+                          max_series_rows, chunk_rows, largest, ["order_qty"])
     return qty_derived(out)
 
 
@@ -149,7 +149,7 @@ def lead_time_rolling_features(df: DataFrame, chronological: bool = False,
     """Supplier lead-time mean, deviation, 0.995 quantile, z-score and late rule."""
     order = CHRONOLOGICAL_ORDER if chronological else SUPPLIER_ORDER
     out = rolling_columns(df, SUPPLIER_SERIES, order, lead_time_window_columns(), 29,
-                          max_series_rows, chunk_rows, largest)
+                          max_series_rows, chunk_rows, largest, ["lead_time"])
     return lead_time_derived(out)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rxchain.operators import metrics as M
 from rxchain.operators import quantiles as Q
+from rxchain.operators.series import frame, rolling_columns
 from rxchain.operators.split import split_by_quota
 
 
@@ -62,3 +63,19 @@ def test_bucketed_running_totals_equal_one_window(spark):
     many = M.roc_auc(df, buckets=64).collect()
     assert sorted((r["dataset"], round(r["roc_auc"], 12)) for r in one) == \
         sorted((r["dataset"], round(r["roc_auc"], 12)) for r in many)
+
+
+def test_long_series_are_cut_without_storing_or_sorting_all_rows(spark, monkeypatch):
+    def stored(df):
+        raise AssertionError("the rows are stored")
+
+    monkeypatch.setattr("rxchain.operators.series.cut_lineage", stored)
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 10 > 0, F.lit("long")).when(F.col("id") % 20 > 0, F.col("id").cast("string")).alias("s"),
+        F.when(F.col("id") > 40, F.col("id") % 977).alias("at"), "id", (F.col("id") * 7919 % 1009).alias("v"))
+    total = [("total", lambda spec: F.sum("v").over(frame(spec, 30))), ("n", lambda spec: F.count("v").over(frame(spec, 30)))]
+    plain = rolling_columns(df, ["s"], ["at", "id"], total, 29, max_series_rows=None)
+    cut = rolling_columns(df, ["s"], ["at", "id"], total, 29, max_series_rows=100, chunk_rows=200, values=["v"])
+    assert cut.columns == plain.columns
+    assert sorted(cut.collect(), key=lambda r: r["id"]) == sorted(plain.collect(), key=lambda r: r["id"])
+    assert "rangepartitioning" not in cut._jdf.queryExecution().toString()
