@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rxchain.operators import datasets as D
 from rxchain.operators import metrics as M
+from rxchain.operators.detectors import neighbors
 from rxchain.operators.detectors.forest import fit_isolation_forest
 from rxchain.operators.detectors.neighbors import (approx_knn_join, deal_into_blocks, knn_join, lof_from_neighbors,
                                                    search_blocks)
@@ -274,3 +276,15 @@ def test_detector_comparison_of_all_datasets(spark, small_dir):
     datasets = {r.dataset for r in det.samples(spark, small_dir).select("dataset").distinct().collect()}
     assert {(r.dataset, r.model) for r in rows} == {(d, m) for d in datasets for m in det.MODELS}
     assert all(r.roc_auc > 0.5 and 0 <= r.precision_at_k <= 1 and 0.001 <= r.contamination_used <= 0.5 for r in rows)
+
+
+def test_a_known_bound_leaves_out_blocks_and_far_rows():
+    blocks = neighbors.Blocks(np.array([[0.0], [10.0], [20.0]]), np.array([3, 3, 3]), np.ones(3))
+    x = np.zeros((1, 1))
+    assert blocks.may_hold_neighbours(x, 4).tolist() == [[True, True, False]]
+    assert blocks.may_hold_neighbours(x, 4, np.array([2.0])).tolist() == [[True, False, False]]
+
+    schema = neighbors.T.StructType([neighbors.T.StructField(c, neighbors.T.LongType()) for c in ("row_id", "neighbor_id", "distance")])
+    query = pd.DataFrame({"_id": [1], "_x": [[0.0]], "_reach": [2.0]})
+    reference = pd.DataFrame({"_id": [2, 3, 4], "_x": [[2.0], [1.0], [3.0]]})
+    assert neighbors._nearest_rows(3, False, [], schema)(query, reference)["neighbor_id"].tolist() == [3, 2]
