@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from rxchain.llm import collocations
@@ -54,3 +55,12 @@ def test_collocations_on_odd_rows(spark, odd_docs, no_docs):
     assert find_collocations(no_docs).count() == 0
     found = find_collocations(odd_docs.withColumnRenamed("leaks", "phrase")).collect()
     assert all(r.lang == "en" and r.a >= 10 for r in found)
+
+
+def test_word_keys_are_stored_in_short_rows_that_end_at_breaks():
+    text = b"one two three four five. " * 2000 + b"a " * 1000 + b"end"
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [text, b""]})
+    rows = [row for out in collocations._word_keys(iter([batch])) for row in out.column("words").to_pylist()]
+    assert sorted(map(len, rows))[-2] < collocations.ROW_WORDS + 6 and max(map(len, rows)) >= 1001
+    assert all(row[-1] == 0 for row in rows)
+    assert sum(key != 0 for row in rows for key in row) == 11_001
