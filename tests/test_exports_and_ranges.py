@@ -1,5 +1,7 @@
 """CSV exports, ranges over columns without values, and the fit of the one-class SVM."""
 
+from pyspark.sql import functions as F
+
 from rxchain.operators.risk import minmax_normalize
 from rxchain.plans import detectors
 from rxchain.sources.export import export_csv, read_csv_export
@@ -26,3 +28,16 @@ def test_one_class_svm_ranks_labelled_anomalies_first(spark, data_root):
         bad = one["label"] == 1
         auc = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
         assert auc > 0.95, (name, auc)
+
+
+def test_ranges_derive_their_rows_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(n):
+        derived.add(1)
+        return float(n)
+
+    rows = spark.range(5).groupBy("id").count().select("id", value("id").alias("a"))
+    assert sorted(r.a_norm for r in minmax_normalize(rows, ["a"]).collect()) == [0.0, 0.25, 0.5, 0.75, 1.0]
+    assert derived.value == 5
