@@ -53,14 +53,19 @@ def joined_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_shipments(valid_order_rows(spark, base_dir), shipment_feed(spark, base_dir))
 
 
-def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full feature table (build_features over the joined orders)."""
-    return feat.build_features(joined_orders(spark, base_dir))
+def feature_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The full feature table: build_features over the joined orders, or over some of their ``columns``."""
+    joined = joined_orders(spark, base_dir)
+    return feat.build_features(joined.select(*columns or joined.columns))
 
 
-def unfilled_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table before median filling, for jobs that read only dates and flags."""
-    base = feat.fulfilment_features(feat.delivery_features(joined_orders(spark, base_dir)))
+def unfilled_feature_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The feature table before median filling, for jobs that read only dates and flags.
+
+    ``columns`` of the joined orders (all by default) are kept, as the rows are cached.
+    """
+    joined = joined_orders(spark, base_dir)
+    base = feat.fulfilment_features(feat.delivery_features(joined.select(*columns or joined.columns)))
     return feat.rolling_features(base.persist())
 
 
@@ -453,7 +458,7 @@ def assemble_features(df: DataFrame, cols: list[str] = ORDER_MODEL_FEATURES, out
 
 
 def order_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assemble_features(feature_rows(spark, base_dir)).select(*KEY, "features")
+    return assemble_features(feature_rows(spark, base_dir, [*JOINED_ORDER_COLUMNS, "unit_price"])).select(*KEY, "features")
 
 
 ORDER_FEATURE_VECTORS_SQL = FEATURES_WITH + (

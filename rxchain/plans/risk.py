@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxchain.operators import risk as R
 from rxchain.operators.features import delivery_features, fulfilment_features, rolling_features
-from rxchain.operators.joins import join_shipments
+from rxchain.operators.joins import JOINED_ORDER_COLUMNS, join_shipments
 from rxchain.operators.quantiles import exact_quantiles
 from rxchain.operators.rules import reason_codes, rule_anomaly_flag, rule_reason_codes, with_severity_flag
 from rxchain.operators.scenario import apply_supplier_shock, scenario_delta, shock_backorders, shock_lead_time
@@ -40,13 +40,15 @@ KEY = ["order_id", "shipment_id"]
 SIX_KPIS = list(R.DEFAULT_WEIGHTS)
 
 
-def scored_rows(spark: SparkSession, base_dir: str, filled: bool = False) -> DataFrame:
+def scored_rows(spark: SparkSession, base_dir: str, filled: bool = False,
+                columns: list[str] | None = None) -> DataFrame:
     """Feature rows with the severity model flag and the rule flag.
 
     Flags, KPIs and rankings need no median-filled statistics; ``filled`` adds them.
+    ``columns`` of the joined orders are kept, all by default.
     """
     rows = feature_rows if filled else unfilled_feature_rows
-    return rule_anomaly_flag(with_severity_flag(rows(spark, base_dir)))
+    return rule_anomaly_flag(with_severity_flag(rows(spark, base_dir, columns)))
 
 
 # ---------------------------------------------------------------------------
@@ -111,7 +113,7 @@ RANK_COLUMNS = ["supplier_id", "n_orders", *SIX_KPIS, "risk_score", "risk_rank"]
 
 def supplier_kpis_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-supplier KPIs over the scored rows; writes supplier_kpis."""
-    kpis = R.supplier_kpis(scored_rows(spark, base_dir))
+    kpis = R.supplier_kpis(scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS))
     out = out_dir or scratch_dir(spark, "kpis")
     write_table(kpis, f"{out}/supplier_kpis")
     return spark.read.parquet(f"{out}/supplier_kpis").select(*KPI_COLUMNS)
@@ -121,7 +123,7 @@ SUPPLIER_KPIS_SQL = SCORED_WITH.rstrip() + ",\n" + kpi_sql("kpis", "scored") + "
 
 
 def normalize_supplier_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    kpis = R.supplier_kpis(scored_rows(spark, base_dir))
+    kpis = R.supplier_kpis(scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS))
     return R.minmax_normalize(kpis, SIX_KPIS).select("supplier_id", *[f"{k}_norm" for k in SIX_KPIS])
 
 
@@ -132,7 +134,7 @@ NORMALIZE_SUPPLIER_KPIS_SQL = RANKED_WITH + (
 
 def supplier_risk_rank(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Default-weight risk ranking; writes supplier_risk_rank with KPIs, norms, score and rank."""
-    ranked = R.supplier_risk_ranking(scored_rows(spark, base_dir))
+    ranked = R.supplier_risk_ranking(scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS))
     out = out_dir or scratch_dir(spark, "risk")
     write_table(ranked, f"{out}/supplier_risk_rank")
     return spark.read.parquet(f"{out}/supplier_risk_rank").select(*RANK_COLUMNS)
@@ -147,7 +149,7 @@ CUSTOM_WEIGHTS = {"late_rate": 0.5, "mean_lead_time": 0.3, "cold_chain_rate": 0.
 def custom_weight_risk_rank(spark: SparkSession, base_dir: str,
                             weights: Mapping[str, float] = CUSTOM_WEIGHTS) -> DataFrame:
     """Risk ranking with user weights over KPIs that need no model flag."""
-    features = unfilled_feature_rows(spark, base_dir)
+    features = unfilled_feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)
     ranked = R.risk_rank(R.supplier_kpis(features), weights)
     return ranked.select("supplier_id", *[f"{k}_norm" for k in weights], "risk_score", "risk_rank")
 
@@ -165,7 +167,7 @@ def rule_based_ranking(features: DataFrame) -> DataFrame:
 
 def rule_based_supplier_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk ranking with the rule flag standing in for the model flag."""
-    return rule_based_ranking(unfilled_feature_rows(spark, base_dir)).select(*RANK_COLUMNS)
+    return rule_based_ranking(unfilled_feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)).select(*RANK_COLUMNS)
 
 
 RULE_BASED_SUPPLIER_RISK_SQL = (
@@ -176,7 +178,7 @@ RULE_BASED_SUPPLIER_RISK_SQL = (
 
 def top_risk_suppliers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The n riskiest suppliers; rank one is the default what-if target."""
-    ranked = R.supplier_risk_ranking(scored_rows(spark, base_dir))
+    ranked = R.supplier_risk_ranking(scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS))
     return ranked.where(F.col("risk_rank") <= n).select("supplier_id", "risk_score", "risk_rank")
 
 
@@ -185,7 +187,7 @@ TOP_RISK_SUPPLIERS_SQL = RANKED_WITH + "SELECT supplier_id, risk_score, risk_ran
 
 def yearly_scenario_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each supplier's risk change from the 2024 ranking to the 2025 ranking."""
-    rows = scored_rows(spark, base_dir).persist()
+    rows = scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS).persist()
     before = R.supplier_risk_ranking(rows.where(F.year("date") == 2024))
     after = R.supplier_risk_ranking(rows.where(F.year("date") == 2025))
     return scenario_delta(before, after)
@@ -225,7 +227,7 @@ TOP_SCENARIO_CHANGES_SQL = _YEAR_RANKS + (
 
 def dashboard_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures: scored rows, distinct suppliers, model and rule anomaly rates."""
-    rows = scored_rows(spark, base_dir)
+    rows = scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS)
     return rows.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct("supplier_id").cast("long").alias("n_suppliers"),
@@ -263,7 +265,7 @@ def top_anomalies(scored: DataFrame, n: int = 200, only_flagged: bool = True) ->
 
 
 def top_anomalies_table(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
-    return top_anomalies(reason_codes(scored_rows(spark, base_dir, filled=True)), n)
+    return top_anomalies(reason_codes(scored_rows(spark, base_dir, filled=True, columns=JOINED_ORDER_COLUMNS)), n)
 
 
 _REASON_SQL = """concat_ws('|',
@@ -296,7 +298,7 @@ def rule_anomalies(scored: DataFrame, n: int = 300) -> DataFrame:
 
 
 def rule_anomalies_table(spark: SparkSession, base_dir: str, n: int = 300) -> DataFrame:
-    return rule_anomalies(rule_reason_codes(rule_anomaly_flag(feature_rows(spark, base_dir))), n)
+    return rule_anomalies(rule_reason_codes(rule_anomaly_flag(feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS))), n)
 
 
 RULE_ANOMALIES_SQL = SCORED_WITH + (
@@ -308,14 +310,14 @@ RULE_ANOMALIES_SQL = SCORED_WITH + (
 
 
 def rule_anomaly_flag_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rule_anomaly_flag(unfilled_feature_rows(spark, base_dir)).select(*KEY, "anomaly_flag_rule")
+    return rule_anomaly_flag(unfilled_feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)).select(*KEY, "anomaly_flag_rule")
 
 
 RULE_ANOMALY_FLAG_SQL = SCORED_WITH + "SELECT order_id, shipment_id, anomaly_flag_rule FROM scored"
 
 
 def rule_reason_codes_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = rule_reason_codes(rule_anomaly_flag(feature_rows(spark, base_dir)))
+    rows = rule_reason_codes(rule_anomaly_flag(feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)))
     return rows.select(*KEY, "anomaly_flag_rule", "reason_codes_rule")
 
 
@@ -325,7 +327,7 @@ RULE_REASON_CODES_SQL = SCORED_WITH + (
 
 
 def reason_codes_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reason_codes(feature_rows(spark, base_dir)).select(*KEY, "reason_codes")
+    return reason_codes(feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)).select(*KEY, "reason_codes")
 
 
 REASON_CODES_SQL = FEATURES_WITH + f"SELECT order_id, shipment_id, {_REASON_SQL} AS reason_codes FROM features"
@@ -391,7 +393,7 @@ def threshold_scores(df: DataFrame, score: str, contamination: float, fit: DataF
 
 
 def threshold_scores_table(spark: SparkSession, base_dir: str, contamination: float = 0.01) -> DataFrame:
-    rows = with_severity_flag(feature_rows(spark, base_dir)).drop("anomaly_flag").persist()
+    rows = with_severity_flag(feature_rows(spark, base_dir, JOINED_ORDER_COLUMNS)).drop("anomaly_flag").persist()
     return threshold_scores(rows, "anomaly_score", contamination).select(
         *KEY, "anomaly_score", "threshold_train", "anomaly_flag"
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from rxchain.operators.joins import JOINED_ORDER_COLUMNS
 from rxchain.operators.risk import minmax_normalize
-from rxchain.plans import detectors
+from rxchain.plans import detectors, orders
 from rxchain.sources.export import export_csv, read_csv_export
 
 
@@ -41,3 +42,9 @@ def test_ranges_derive_their_rows_once(spark):
     rows = spark.range(5).groupBy("id").count().select("id", value("id").alias("a"))
     assert sorted(r.a_norm for r in minmax_normalize(rows, ["a"]).collect()) == [0.0, 0.25, 0.5, 0.75, 1.0]
     assert derived.value == 5
+
+
+def test_scored_rows_keep_only_the_columns_asked_for(spark, small_dir):
+    columns = orders.unfilled_feature_rows(spark, small_dir, JOINED_ORDER_COLUMNS).columns
+    assert {"order_id", "requested_delivery_date", "qty_spike_flag"} <= set(columns)
+    assert not {"ingested_at", "unit_price", "order_channel"} & set(columns)
