@@ -100,6 +100,21 @@ def test_knn_join_equals_brute_force(cloud):
         assert r["distance"] == pytest.approx(d[r["row_id"], r["neighbor_id"]])
 
 
+def test_knn_join_over_many_parts_and_copies_equals_brute_force(spark):
+    x = np.random.default_rng(8).integers(0, 12, (400, 2)).astype(float)
+    x[:150] = x[0]  # one block of copies needs several parts
+    df = spark.createDataFrame([(i, "ds", row) for i, row in enumerate(x.tolist())], "row_id long, dataset string, x array<double>")
+    _, order = _brute_knn(x, 6)
+    got = knn_join(df, df, 6, exclude_self=True, block_rows=2).collect()
+    assert {(r.row_id, r.rank): r.neighbor_id for r in got} == {(i, n + 1): j for i in range(400) for n, j in enumerate(order[i])}
+
+
+def test_small_blocks_share_a_part():
+    blocks = neighbors.Blocks(np.zeros((6, 1)), np.array([10, 20, 5, 70, 15, 15]))
+    first, count = blocks.parts(30)
+    assert (first.tolist(), count.tolist()) == ([0, 0, 1, 2, 5, 5], [1, 1, 1, 3, 1, 1])
+
+
 def test_knn_join_of_clusters_is_exact_and_compares_few_pairs(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(size=(150, 5)) + 40 * rng.normal(size=5) for _ in range(12)])
