@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,13 @@ def test_small_blocks_share_a_part():
     assert (first.tolist(), count.tolist()) == ([0, 0, 1, 2, 5, 5], [1, 1, 1, 3, 1, 1])
 
 
+def test_neighbour_descent_writes_few_lists_at_a_time():
+    x = np.random.default_rng(4).normal(size=(12, 3)).tolist()
+    lists = pa.RecordBatch.from_pydict({"ids": [list(range(12))] * 1000, "reach": [[9.0] * 12] * 1000, "points": [x] * 1000})
+    out = list(neighbors._closer_pairs(iter([lists]), []))
+    assert len(out) > 10 and {b.num_rows for b in out} == {12 * 11}
+
+
 def test_knn_join_of_clusters_is_exact_and_compares_few_pairs(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(size=(150, 5)) + 40 * rng.normal(size=5) for _ in range(12)])
