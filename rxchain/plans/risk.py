@@ -559,7 +559,8 @@ def batch_stress_scenarios(scored: DataFrame, scenarios: DataFrame, seed: int =
 
 def batch_stress_scenarios_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     scen = read_table(spark, base_dir, "shock_scenarios")
-    return batch_stress_scenarios(scored_rows(spark, base_dir), scen, out_dir=out_dir or scratch_dir(spark, "batch"))
+    scored = scored_rows(spark, base_dir, columns=JOINED_ORDER_COLUMNS)
+    return batch_stress_scenarios(scored, scen, out_dir=out_dir or scratch_dir(spark, "batch"))
 
 
 BATCH_STRESS_SCENARIOS_SQL = RANKED_WITH.rstrip() + """,

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rxchain.operators.joins import JOINED_ORDER_COLUMNS
 from rxchain.operators.risk import minmax_normalize
-from rxchain.plans import detectors, orders
+from rxchain.plans import detectors, orders, risk
 from rxchain.sources.export import export_csv, read_csv_export
 
 
@@ -48,3 +48,10 @@ def test_scored_rows_keep_only_the_columns_asked_for(spark, small_dir):
     columns = orders.unfilled_feature_rows(spark, small_dir, JOINED_ORDER_COLUMNS).columns
     assert {"order_id", "requested_delivery_date", "qty_spike_flag"} <= set(columns)
     assert not {"ingested_at", "unit_price", "order_channel"} & set(columns)
+
+
+def test_stress_scenarios_cache_no_unread_columns(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(risk, "batch_stress_scenarios", lambda scored, scenarios, out_dir: scored)
+    columns = risk.batch_stress_scenarios_table(spark, small_dir, str(tmp_path)).columns
+    assert {"order_id", "anomaly_flag", "anomaly_flag_rule"} <= set(columns)
+    assert not {"ingested_at", "unit_price", "order_channel"} & set(columns)
