@@ -45,13 +45,16 @@ def latest_version(df: DataFrame, key: str, version_col: str, columns: list[str]
     greatest row with its other columns compared in order, nulls lowest.
 
     A ``row_number`` over the key: one shuffle on the key and a sort inside
-    each partition. Keys are order or shipment ids, so no key is hot.
+    each partition. Keys are order or shipment ids, so no key is hot. Few keys
+    repeat, so rows are shuffled first: Spark would otherwise sort every input
+    split as well, to drop older versions early.
     """
     others = [c for c in columns if c not in (key, version_col)]
     order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]]
     w = Window.partitionBy(key).orderBy(*order)
     return (
         df.where(F.col(key).isNotNull())
+        .repartition(key)
         .withColumn("_latest", F.row_number().over(w))
         .where(F.col("_latest") == 1)
         .select(*columns)

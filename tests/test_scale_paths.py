@@ -8,6 +8,7 @@ from rxchain.operators import metrics as M
 from rxchain.operators import quantiles as Q
 from rxchain.operators.series import frame, rolling_columns
 from rxchain.operators.split import split_by_quota
+from rxchain.operators.validation import latest_version
 
 
 def test_exact_quantiles_equal_numpy(spark):
@@ -79,3 +80,12 @@ def test_long_series_are_cut_without_storing_or_sorting_all_rows(spark, monkeypa
     assert cut.columns == plain.columns
     assert sorted(cut.collect(), key=lambda r: r["id"]) == sorted(plain.collect(), key=lambda r: r["id"])
     assert "rangepartitioning" not in cut._jdf.queryExecution().toString()
+
+
+def test_feed_is_shuffled_before_it_is_sorted(spark):
+    # Made-up rows: order a was sent again with another quantity.
+    feed = spark.createDataFrame([("a", 1, 5), ("a", 2, 7), ("b", 1, 3), (None, 1, 1)], "order_id string, sent int, n int")
+    latest = latest_version(feed, "order_id", "sent", ["order_id", "sent", "n"])
+    above, below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert "Sort " in above and "Sort " not in below
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, 7), ("b", 1, 3)]
